@@ -79,3 +79,23 @@ def baseline_stats_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def hour_of_day_profile(spark: SparkSession, folder: str) -> DataFrame:
     return context.hour_of_day_profile(series(spark, folder))
+
+
+def resample_grid(spark: SparkSession, folder: str) -> DataFrame:
+    from coldtrace.operators import grid
+
+    return grid.resample_grid(series(spark, folder))
+
+
+def classical_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    from coldtrace.operators import grid
+
+    return grid.classical_decomposition(grid.resample_grid(series(spark, folder)))
+
+
+def trend_drift_on_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    from coldtrace.operators import grid
+    from coldtrace.session import materialize
+
+    decomposed = materialize(grid.classical_decomposition(grid.resample_grid(series(spark, folder))))
+    return grid.trend_drift(decomposed)
