@@ -84,3 +84,10 @@ def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
         "predicted_anomaly",
         "flagged_by",
     )
+
+
+def local_outlier_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """LOF with 20 neighbours on the scaled features, within each sensor and calendar day."""
+    from coldtrace.operators import lof
+
+    return lof.local_outlier_factor(forest.training_rows(_scaled(spark, folder)))
