@@ -9,6 +9,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def col(c: str | Column) -> Column:
@@ -65,7 +66,7 @@ def facility_key_of(names: "pd.Series") -> "pd.Series":
     return names.map(fold)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _facility_key_udf(names: "pd.Series") -> "pd.Series":
     return facility_key_of(names)
 

@@ -47,16 +47,25 @@ def centred_stats(x: str, w: Window, window: int = 8, min_periods: int = 3) -> t
 def leave_one_out_stats(
     x: str, w: Window, window: int = 8, min_periods: int = 3
 ) -> tuple[Column, Column]:
-    """Mean and sample standard deviation of the frame's other rows (two-pass, exact)."""
+    """Mean and sample standard deviation of the frame's other rows.
+
+    Two passes over deviations from the first of those values, so equal values give a
+    spread of exactly 0 rather than a rounding residue.
+    """
     back, ahead = centred_bounds(window)
     frame = w.rowsBetween(-back, ahead)
     values = F.collect_list(F.struct(F.col(POS).alias("p"), F.col(x).alias("v"))).over(frame)
-    others = F.filter(values, lambda e: (e["p"] != F.col(POS)) & e["v"].isNotNull())
+    others = F.transform(
+        F.filter(values, lambda e: (e["p"] != F.col(POS)) & e["v"].isNotNull()), lambda e: e["v"]
+    )
     n = F.size(others)
-    mean = F.aggregate(others, F.lit(0.0), lambda acc, e: acc + e["v"]) / n
-    squares = F.aggregate(others, F.lit(0.0), lambda acc, e: acc + (e["v"] - mean) * (e["v"] - mean))
+    shift = others[0]
+    mean_dev = F.aggregate(others, F.lit(0.0), lambda acc, v: acc + (v - shift)) / n
+    squares = F.aggregate(
+        others, F.lit(0.0), lambda acc, v: acc + (v - shift - mean_dev) * (v - shift - mean_dev)
+    )
     enough = n >= min_periods
-    return F.when(enough, mean), F.when(enough, F.sqrt(squares / (n - 1)))
+    return F.when(enough, shift + mean_dev), F.when(enough, F.sqrt(squares / (n - 1)))
 
 
 def zscore(x: str, mean: Column, std: Column) -> Column:
