@@ -44,28 +44,38 @@ def centred_stats(x: str, w: Window, window: int = 8, min_periods: int = 3) -> t
     )
 
 
-def leave_one_out_stats(
-    x: str, w: Window, window: int = 8, min_periods: int = 3
-) -> tuple[Column, Column]:
-    """Mean and sample standard deviation of the frame's other rows.
+def with_leave_one_out_stats(
+    df: DataFrame, x: str, w: Window, window: int = 8, min_periods: int = 3
+) -> DataFrame:
+    """Add ``_loo_mean_<x>`` and ``_loo_std_<x>``: mean and sample std of the frame's other rows.
 
-    Two passes over deviations from the first of those values, so equal values give a
-    spread of exactly 0 rather than a rounding residue.
+    The other rows are read with ``lag``/``lead`` (cheap offset frames) into named columns and
+    combined in staged column arithmetic: two passes over deviations from the first present
+    value, so equal values give a spread of exactly 0 rather than a rounding residue.
     """
     back, ahead = centred_bounds(window)
-    frame = w.rowsBetween(-back, ahead)
-    values = F.collect_list(F.struct(F.col(POS).alias("p"), F.col(x).alias("v"))).over(frame)
-    others = F.transform(
-        F.filter(values, lambda e: (e["p"] != F.col(POS)) & e["v"].isNotNull()), lambda e: e["v"]
-    )
-    n = F.size(others)
-    shift = others[0]
-    mean_dev = F.aggregate(others, F.lit(0.0), lambda acc, v: acc + (v - shift)) / n
-    squares = F.aggregate(
-        others, F.lit(0.0), lambda acc, v: acc + (v - shift - mean_dev) * (v - shift - mean_dev)
+    names = [f"_o{i}_{x}" for i in range(back + ahead)]
+    offsets = [F.lag(x, k).over(w) for k in range(back, 0, -1)] + [F.lead(x, k).over(w) for k in range(1, ahead + 1)]
+    df = df.withColumns(dict(zip(names, offsets)))
+    others = [F.col(n) for n in names]
+    df = df.withColumns(
+        {
+            f"_n_{x}": sum(F.when(o.isNotNull(), 1).otherwise(0) for o in others),
+            f"_shift_{x}": F.coalesce(*others),
+        }
     )
+    n, shift = F.col(f"_n_{x}"), F.col(f"_shift_{x}")
+    df = df.withColumn(f"_dev_{x}", F.try_divide(sum(F.coalesce(o - shift, F.lit(0.0)) for o in others), n))
+    dev = F.col(f"_dev_{x}")
+    squares = sum(F.coalesce((o - shift - dev) * (o - shift - dev), F.lit(0.0)) for o in others)
     enough = n >= min_periods
-    return F.when(enough, shift + mean_dev), F.when(enough, F.sqrt(squares / (n - 1)))
+    df = df.withColumns(
+        {
+            f"_loo_mean_{x}": F.when(enough, shift + dev),
+            f"_loo_std_{x}": F.when(enough, F.sqrt(F.try_divide(squares, n - 1))),
+        }
+    )
+    return df.drop(*names, f"_n_{x}", f"_shift_{x}", f"_dev_{x}")
 
 
 def zscore(x: str, mean: Column, std: Column) -> Column:
@@ -152,7 +162,8 @@ def rolling_zscore_flags(
     cols = {}
     for c in channels:
         if exclude_current:
-            mean, std = leave_one_out_stats(c, w, window)
+            framed = with_leave_one_out_stats(framed, c, w, window)
+            mean, std = F.col(f"_loo_mean_{c}"), F.col(f"_loo_std_{c}")
         else:
             mean, std = centred_stats(c, w, window)
         cols[f"_z_{c}"] = zscore(c, mean, std)
