@@ -67,7 +67,7 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
         (F.col("_text") != "") & (F.col("_text") != LANDED_HEADER)
     )
     rows = rows.withColumn("_f", F.transform(F.split("_text", FIELD_SPLIT, -1), unquote))
-    field = {name: F.col("_f")[i] for i, name in enumerate(FIELD_NAMES)}
+    field = {name: F.get(F.col("_f"), i) for i, name in enumerate(FIELD_NAMES)}
 
     ts_text = field["ts"]
     parts = [F.regexp_extract(ts_text, TS_PATTERN, i).cast("int") for i in range(1, 7)]
