@@ -1,14 +1,14 @@
 """Exact quantiles per group without holding a large group in one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation buffer,
-so a logger that holds a large share of all rows would put all of its values in one task. Here
-an approximate sketch (``percentile_approx``, mergeable, bounded memory) first brackets the
-wanted rank. Only the values inside the bracket are then ranked exactly, and the count of
-values below the bracket shifts their ranks. Groups with at most ``small_group`` values skip the
-bracket and are ranked whole, which is also where the sketch's rank guarantee is weakest.
+Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation buffer.
+That is fine for groups of bounded size, and those (at most ``small_group`` values) use it
+directly. A larger group, such as a hub logger holding a large share of all rows, is first
+bracketed with an approximate sketch (``percentile_approx``: mergeable, bounded memory) around
+the wanted rank; only the values inside the bracket are then ranked exactly, and the count of
+values below the bracket shifts their ranks.
 
-The result uses linear interpolation between the two closest ranks (the usual "median of an
-even count is the mean of the two middle values").
+Results use linear interpolation between the two closest ranks (so the median of an even count
+is the mean of the two middle values).
 """
 
 from __future__ import annotations
@@ -33,69 +33,73 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group of ``keys`` with ``n_values`` and one column per named probability.
 
-    ``df`` holds ``keys`` and a double ``value`` column; nulls are ignored. Groups with no
-    non-null value get null quantiles and ``n_values`` 0.
+    ``df`` holds ``keys`` and a double ``value`` column; nulls are ignored, and groups with no
+    non-null value do not appear.
     """
     keys = list(keys)
     pooled = not keys
     if pooled:
-        # One pooled group: a constant key, and the one-row bracket table is broadcast.
+        # One pooled group under a constant key; its one-row tables are broadcast.
         df = df.withColumn("_all", F.lit(0))
         keys = ["_all"]
     names = list(probs)
-    eps = 4.0 / accuracy
-    x = F.col(value)
+    present = df.select(*keys, F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
+    counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"))
+
+    def tag(table):
+        return F.broadcast(table) if pooled else table
 
+    big = counts.filter(F.col("n_values") > small_group)
+    if not big.take(1):
+        # Every group is bounded: one exact aggregate (the decision is a small count job).
+        out = present.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n_values"), *[F.percentile("_x", probs[n]).alias(n) for n in names]
+        )
+        return out.drop("_all") if pooled else out
+    small = counts.filter(F.col("n_values") <= small_group).select(*keys)
+    exact_small = (
+        present.join(tag(small), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(*[F.percentile("_x", probs[n]).alias(n) for n in names])
+    )
+    bracketed = _bracketed(present.join(tag(big.select(*keys)), keys, "left_semi"), big, keys, probs, accuracy, tag)
+    values = exact_small.unionByName(bracketed)
+    out = counts.join(values, keys, "left").select(*keys, "n_values", *names)
+    return out.drop("_all") if pooled else out
+
+
+def _bracketed(present, counts, keys, probs, accuracy, tag):
+    """Exact quantiles of large groups by ranking only a sketch-bounded slice of each."""
+    names = list(probs)
+    eps = 4.0 / accuracy
     sketch_probs = []
     for name in names:
         q = probs[name]
         sketch_probs += [max(q - eps, 0.0), min(q + eps, 1.0)]
-
-    present = df.select(*keys, x.alias("_x")).filter(F.col("_x").isNotNull())
-    stats = present.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.percentile_approx("_x", sketch_probs, accuracy).alias("_sketch"),
-    )
-    # Bracket per probability: whole group when small, else the sketch's neighbourhood.
-    cols = [*keys, "n_values"]
+    sketch = present.groupBy(*keys).agg(F.percentile_approx("_x", sketch_probs, accuracy).alias("_sketch"))
+    bounds = counts.join(sketch, keys)
+    result = None
     for i, name in enumerate(names):
         q = probs[name]
-        small = F.col("n_values") <= small_group
         pos = F.lit(q) * (F.col("n_values") - 1)
-        cols += [
-            F.when(small, F.lit(float("-inf"))).otherwise(F.col("_sketch")[2 * i]).alias(f"_lo{i}"),
-            F.when(small, F.lit(float("inf"))).otherwise(F.col("_sketch")[2 * i + 1]).alias(f"_hi{i}"),
-            F.floor(pos).cast("long").alias(f"_r1_{i}"),
-            F.ceil(pos).cast("long").alias(f"_r2_{i}"),
-            (pos - F.floor(pos)).alias(f"_frac{i}"),
-        ]
-    brackets = stats.select(*cols)
-
-    joined = present.join(F.broadcast(brackets) if pooled else brackets, keys)
-    results = brackets
-    for i, name in enumerate(names):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        below = (
-            joined.groupBy(*keys)
-            .agg(F.count_if(F.col("_x") < lo).alias("_below"))
+        b = bounds.select(
+            *keys,
+            F.col("_sketch")[2 * i].alias("_lo"),
+            F.col("_sketch")[2 * i + 1].alias("_hi"),
+            F.floor(pos).cast("long").alias("_r1"),
+            F.ceil(pos).cast("long").alias("_r2"),
+            (pos - F.floor(pos)).alias("_frac"),
         )
-        inside = joined.filter((F.col("_x") >= lo) & (F.col("_x") <= hi))
-        order = Window.partitionBy(*keys).orderBy("_x")
-        ranked = inside.withColumn("_rank", F.row_number().over(order) - 1)
-        ranked = ranked.join(F.broadcast(below) if pooled else below, keys)
+        joined = present.join(tag(b), keys)
+        below = joined.groupBy(*keys).agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
+        inside = joined.filter((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
+        ranked = inside.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_x")) - 1)
+        ranked = ranked.join(tag(below), keys)
         at = F.col("_rank") + F.col("_below")
-        picked = ranked.groupBy(*keys).agg(
-            F.max(F.when(at == F.col(f"_r1_{i}"), F.col("_x"))).alias("_v1"),
-            F.max(F.when(at == F.col(f"_r2_{i}"), F.col("_x"))).alias("_v2"),
-        )
-        value_at = picked.select(
-            *keys,
-            F.col("_v1"),
-            F.col("_v2"),
+        picked = ranked.groupBy(*keys, "_frac").agg(
+            F.max(F.when(at == F.col("_r1"), F.col("_x"))).alias("_v1"),
+            F.max(F.when(at == F.col("_r2"), F.col("_x"))).alias("_v2"),
         )
-        results = results.join(value_at, keys, "left")
-        results = results.withColumn(
-            name, F.col("_v1") + F.col(f"_frac{i}") * (F.col("_v2") - F.col("_v1"))
-        ).drop("_v1", "_v2")
-    out = results.select(*keys, "n_values", *names)
-    return out.drop("_all") if pooled else out
+        part = picked.select(*keys, (F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1"))).alias(name))
+        result = part if result is None else result.join(part, keys, "full")
+    return result
