@@ -99,3 +99,10 @@ def trend_drift_on_decomposition(spark: SparkSession, folder: str) -> DataFrame:
 
     decomposed = materialize(grid.classical_decomposition(grid.resample_grid(series(spark, folder))))
     return grid.trend_drift(decomposed)
+
+
+def stl_decompose(spark: SparkSession, folder: str) -> DataFrame:
+    """Loess seasonal-trend decomposition of pressure and vibration on the 15-minute grid."""
+    from coldtrace.operators import grid, stl
+
+    return stl.stl_decompose(grid.resample_grid(series(spark, folder)))
