@@ -91,3 +91,21 @@ def local_outlier_factor(spark: SparkSession, folder: str) -> DataFrame:
     from coldtrace.operators import lof
 
     return lof.local_outlier_factor(forest.training_rows(_scaled(spark, folder)))
+
+
+def fit_forest_model(spark: SparkSession, readings: DataFrame, contamination: float = 0.05):
+    """Batch fit for scoring arriving readings: (scaling table, node table, offset).
+
+    The scaling table is bounded by the number of sensors and the node table by the forest
+    size; the offset is one number.
+    """
+    from coldtrace.functions.quantiles import exact_quantiles
+    from coldtrace.operators.series import series_rows
+
+    series_ = series_rows(readings)
+    scaling = materialize(features.scaling_table(series_))
+    train = forest.training_rows(features.apply_scaling(series_, scaling))
+    nodes = forest.fit_isolation_forest(train).toPandas()
+    scored = forest.score_rows(spark, train, nodes)
+    offset = exact_quantiles(scored, [], "raw_score", {"offset": contamination}).collect()[0]["offset"]
+    return scaling, nodes, offset
