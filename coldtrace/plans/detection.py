@@ -109,3 +109,20 @@ def fit_forest_model(spark: SparkSession, readings: DataFrame, contamination: fl
     scored = forest.score_rows(spark, train, nodes)
     offset = exact_quantiles(scored, [], "raw_score", {"offset": contamination}).collect()[0]["offset"]
     return scaling, nodes, offset
+
+
+def slope_baselines(readings: DataFrame) -> DataFrame:
+    """Per sensor: median and MAD of each drift channel's trailing slopes (batch fit)."""
+    from coldtrace.operators import robust, rolling
+    from coldtrace.operators.series import series_rows
+    from coldtrace.schema import DRIFT_CHANNELS
+
+    slopes = materialize(rolling.slopes_wide(series_rows(readings)))
+    shorts = list(DRIFT_CHANNELS.values())
+    long = slopes.select(
+        KEY,
+        F.inline(F.array(*[F.struct(F.lit(s).alias("channel"), F.col(f"slope_{s}").alias("slope")) for s in shorts])),
+    )
+    stats = robust.median_mad_long(long, [KEY, "channel"], value="slope")
+    wide = stats.groupBy(KEY).pivot("channel", shorts).agg(F.first("median").alias("median"), F.first("mad").alias("mad"))
+    return wide
