@@ -126,3 +126,10 @@ def slope_baselines(readings: DataFrame) -> DataFrame:
     stats = robust.median_mad_long(long, [KEY, "channel"], value="slope")
     wide = stats.groupBy(KEY).pivot("channel", shorts).agg(F.first("median").alias("median"), F.first("mad").alias("mad"))
     return wide
+
+
+def approximate_local_outlier_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """LOF as above with approximate neighbours for sensor-days larger than one search tile."""
+    from coldtrace.operators import lof
+
+    return lof.approximate_local_outlier_factor(forest.training_rows(_scaled(spark, folder)))
