@@ -16,6 +16,7 @@ from coldtrace.functions.quantiles import SKETCH_ACCURACY, exact_quantiles
 from coldtrace.operators.rolling import ID_COLS, long_by_channel, slopes_wide
 from coldtrace.operators.series import DEFAULT_SPEC, SeriesSpec
 from coldtrace.schema import CHANNELS, DRIFT_CHANNELS, KEY
+from coldtrace.session import materialize
 
 
 def median_mad_long(
@@ -38,7 +39,8 @@ def median_mad_long(
         dev = long.join(med, keys).select(*keys, F.abs(F.col(value) - F.col("median")).alias("_dev"))
         mad = dev.groupBy(*keys).agg(F.percentile_approx("_dev", 0.5, accuracy).alias("mad"))
     else:
-        med = exact_quantiles(long, keys, value, {"median": 0.5}).drop("n_values")
+        # One row per group, read by the deviation pass and the result: write it once.
+        med = materialize(exact_quantiles(long, keys, value, {"median": 0.5}).drop("n_values"))
         dev = long.join(med, keys).select(*keys, F.abs(F.col(value) - F.col("median")).alias("_dev"))
         mad = exact_quantiles(dev, keys, "_dev", {"mad": 0.5}).drop("n_values")
     return (
