@@ -37,6 +37,8 @@ def exact_quantiles(
     non-null value do not appear.
     """
     keys = list(keys)
+    if not keys:
+        return _pooled_quantiles(df, value, probs, accuracy, small_group)
     pooled = not keys
     if pooled:
         # One pooled group under a constant key; its one-row tables are broadcast.
@@ -103,3 +105,54 @@ def _bracketed(present, counts, keys, probs, accuracy, tag):
         part = picked.select(*keys, (F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1"))).alias(name))
         result = part if result is None else result.join(part, keys, "full")
     return result
+
+
+def _pooled_quantiles(df: DataFrame, value: str, probs: dict[str, float], accuracy: int, small_group: int) -> DataFrame:
+    """Exact quantiles of one pooled group, narrowing a sketch bracket until it is small.
+
+    Each round brackets the wanted ranks with ``percentile_approx`` and counts the values
+    below and inside the bracket (one small action), keeping only the values inside; a round
+    shrinks the candidates by about ``accuracy / 10``. When at most ``small_group`` remain,
+    they are ranked exactly. The result is one row with ``n_values`` and the named quantiles.
+    """
+    from coldtrace.session import materialize
+
+    spark = df.sparkSession
+    present = df.select(F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
+    n = present.count()
+    out = {"n_values": n}
+    for name, q in probs.items():
+        if n == 0:
+            out[name] = None
+            continue
+        pos = q * (n - 1)
+        r1, r2, frac = int(pos // 1), int(-(-pos // 1)), pos - int(pos // 1)
+        rows, size, eps = present, n, 4.0 / accuracy
+        settled = None
+        while size > small_group:
+            centre = r1 / (size - 1)
+            lo_q, hi_q = max(centre - eps, 0.0), min(centre + eps + (r2 - r1) / (size - 1), 1.0)
+            lo, hi = rows.agg(F.percentile_approx("_x", [lo_q, hi_q], accuracy)).first()[0]
+            below, inside = rows.agg(
+                F.count_if(F.col("_x") < lo), F.count_if((F.col("_x") >= lo) & (F.col("_x") <= hi))
+            ).first()
+            if lo == hi and below <= r1 and r2 < below + inside:
+                settled = lo  # every candidate rank holds the same value
+                break
+            if not (below <= r1 and r2 < below + inside) or inside >= size:
+                if eps >= 0.5:
+                    break
+                eps *= 4  # the sketch missed the ranks: widen and retry
+                continue
+            rows = materialize(rows.filter((F.col("_x") >= lo) & (F.col("_x") <= hi)))
+            r1, r2, size = r1 - below, r2 - below, inside
+        if settled is not None:
+            out[name] = settled
+            continue
+        ranked = rows.withColumn("_rank", F.row_number().over(Window.orderBy("_x")) - 1)
+        picked = dict(
+            ranked.filter(F.col("_rank").isin(r1, r2)).select("_rank", "_x").collect()
+        )
+        out[name] = picked[r1] + frac * (picked[r2] - picked[r1])
+    schema = "n_values long, " + ", ".join(f"{name} double" for name in probs)
+    return spark.createDataFrame([tuple(out[c] for c in ["n_values", *probs])], schema)

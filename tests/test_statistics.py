@@ -118,3 +118,10 @@ def test_labels_join_keeps_row_count(spark):
     assert out[1].is_anomaly == out[2].is_anomaly == 1 and out[1].anomaly_type == "x"
     assert out[3].is_anomaly == 0
     assert out[4].is_anomaly == 0 and out[4].anomaly_type is None  # lower-cased sensor does not match
+
+
+def test_pooled_quantile_of_a_mostly_constant_column(spark):
+    values = np.concatenate([np.full(3000, 7.0), np.arange(100, dtype=float)])
+    df = spark.createDataFrame(pd.DataFrame({"x": values}))
+    got = exact_quantiles(df, [], "x", {"p": 0.5, "q": 0.01}, accuracy=50, small_group=10).collect()[0]
+    assert got.p == np.quantile(values, 0.5) and math.isclose(got.q, np.quantile(values, 0.01))
