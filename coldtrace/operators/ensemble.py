@@ -74,7 +74,9 @@ def statistical_detection(
     One numbering shuffle and one chunk shuffle feed all frames (centred z-score, trailing
     flatline and trailing slope), which share a single window operator per frame spec.
     """
-    series = series_rows(readings, spec=spec).select(ROW_ID, KEY, TS, *CHANNELS, "door_status", *keep)
+    series = series_rows(readings, spec=spec).select(
+        ROW_ID, KEY, TS, *CHANNELS, "door_status", *keep, *([spec.tiebreak] if spec.tiebreak != ROW_ID else [])
+    )
     numbered = number_rows(series, spec)
     # Rows sharing a timestamp share a bucket, so this window reuses the numbering partitioning.
     numbered = numbered.withColumn(

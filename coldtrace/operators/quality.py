@@ -82,18 +82,19 @@ def validate_readings(
     )
 
 
-def first_label(labels: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
-    """The answer key with one row per (sensor, ts): the lowest label_id wins, null is_anomaly is 0.
+def first_label(labels: DataFrame, key: str = KEY, ts: str = TS, order: str = "label_id") -> DataFrame:
+    """The answer key with one row per (sensor, ts): the first row by ``order`` wins, null
+    is_anomaly is 0.
 
-    A mergeable min over a struct led by label_id, so each group is reduced map-side.
+    A mergeable min over a struct led by the order column, so each group is reduced map-side.
     """
     best = labels.groupBy(key, ts).agg(
-        F.min(F.struct("label_id", "is_anomaly", "anomaly_type")).alias("_first")
+        F.min(F.struct(order, "is_anomaly", "anomaly_type")).alias("_first")
     )
     return best.select(
         key,
         ts,
-        F.col("_first.label_id").alias("label_id"),
+        F.col(f"_first.{order}").alias(order),
         F.coalesce(F.col("_first.is_anomaly"), F.lit(0)).cast("int").alias("is_anomaly"),
         F.col("_first.anomaly_type").alias("anomaly_type"),
     )
