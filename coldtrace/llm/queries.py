@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.llm import packing, simhash
+from coldtrace.llm import packing, repeated_lines, simhash, toxicity
 from coldtrace.sources.tables import read_table
 
 
@@ -22,3 +22,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset", "context_size", "step_group",
     )
+
+
+def repeated_line_runs_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the line runs that an earlier place already holds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.without_repeated_runs(docs, count="n_lines_removed")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """True for the fifth of documents whose labels no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, from a model that never saw the held-out labels."""
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    scored = toxicity.toxicity_scores(docs.select("doc_id", "text"), labels, ~held_out())
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
