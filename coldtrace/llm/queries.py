@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.llm import packing, repeated_lines, simhash, toxicity
+from coldtrace.llm import decontamination, packing, repeated_lines, simhash, toxicity
 from coldtrace.sources.tables import read_table
 
 
@@ -42,3 +42,9 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark text, with the text's id."""
+    docs, benchmark = (read_table(spark, folder, t) for t in ("documents", "benchmark"))
+    return decontamination.benchmark_leaks(docs, benchmark)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Bound of the training sample: labelled rows per class and model.
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 2000
 N_MODELS = 4
 MAX_CACHED_WORDS = 1 << 19
 
@@ -71,7 +71,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_nnpu(
-    toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1000, rate: float = 0.1, decay: float = 1e-5
+    toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.1, decay: float = 1e-5
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk with logistic loss, by Adam.
 
