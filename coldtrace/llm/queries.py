@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.llm import decontamination, packing, repeated_lines, simhash, toxicity
+from coldtrace.llm import decontamination, packing, repeated_lines, secrets, simhash, toxicity
 from coldtrace.sources.tables import read_table
 
 
@@ -48,3 +48,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a passage of a benchmark text, with the text's id."""
     docs, benchmark = (read_table(spark, folder, t) for t in ("documents", "benchmark"))
     return decontamination.benchmark_leaks(docs, benchmark)
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts per pattern, and all spans with a digest of the patterns'."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    spans = F.col("spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in secrets.KINDS]
+    base = F.filter(spans, lambda s: s["kind"] != "literal")
+    return found.select(
+        "doc_id", *counts[:3], F.sha2(secrets.joined_spans(base), 256).alias("base_sha256"),
+        secrets.joined_spans(spans).alias("spans"), counts[3],
+    )
