@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.llm import decontamination, packing, repeated_lines, secrets, simhash, toxicity
+from coldtrace.llm import (
+    decontamination,
+    licences,
+    neighbours,
+    packing,
+    repeated_lines,
+    secrets,
+    simhash,
+    toxicity,
+)
 from coldtrace.sources.tables import read_table
 
 
@@ -64,3 +73,14 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *counts[:3], F.sha2(secrets.joined_spans(base), 256).alias("base_sha256"),
         secrets.joined_spans(spans).alias("spans"), counts[3],
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def licences_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a known licence notice, with the licence."""
+    return licences.find_licences(read_table(spark, folder, "documents"))
