@@ -10,6 +10,7 @@ from coldtrace.llm import (
     licences,
     neighbours,
     packing,
+    repeated_bytes,
     repeated_lines,
     secrets,
     simhash,
@@ -84,3 +85,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def licences_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a known licence notice, with the licence."""
     return licences.find_licences(read_table(spark, folder, "documents"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    cut = repeated_bytes.without_repeated_bytes(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
