@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ PASSAGE_WORDS = 50
 #: Passages searched at once; bounds the latent model that tasks receive.
 BLOCK_PASSAGES = 2000
 #: Terms in a larger share of documents say nothing about a passage.
-COMMON_SHARE = 0.1
+COMMON_SHARE = 0.02
 ANSWER_WORDS = 5
 
 
@@ -139,11 +140,11 @@ def block_leaks(
     vectors = np.array(list(latent.values()))
 
     def leaks_of(words: list[str]) -> Iterator[tuple[int, int, float]]:
-        rows = list(map(index.get, words))
-        at = np.array([i for i, r in enumerate(rows) if r is not None], dtype=np.int64)
+        rows = np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
+        at = np.flatnonzero(rows >= 0)
         if not len(at):
             return
-        known = np.array([r for r in rows if r is not None], dtype=np.int64)
+        known = rows[at]
         steps, first = np.unique(at // step, return_index=True)
         for lo in range(0, len(steps), 4096):
             chunk = slice(lo, min(lo + 4097, len(steps)))
@@ -182,7 +183,7 @@ def block_leaks(
 
 
 def benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cosine: float = 0.5, least_share: float = 0.8
+    docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cosine: float = 0.6, least_share: float = 0.8
 ) -> DataFrame:
     """(doc_id, item_id, near_word, share) for every document that holds a benchmark passage.
 

@@ -13,7 +13,9 @@ import os
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,6 +26,7 @@ ID_BYTES = 4
 #: Pieces wait in a pool until it holds this many tokens, which bounds a task's memory.
 POOL_TOKENS = 1 << 20
 MAX_CACHED_WORDS = 1 << 19
+ENCODED_TEXTS = 200
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, token_ids binary, doc_tokens long, "
@@ -48,19 +51,21 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """Little-endian unsigned 32-bit ids, with the end-of-document id last."""
-        words = (text or "").encode().split()
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text, with the end-of-document id last."""
+        split = [(text or "").encode().split() for text in texts]
         known = self.known
-        fresh = [w for w in dict.fromkeys(words) if w not in known]
-        if fresh:
-            if len(known) > MAX_CACHED_WORDS:
-                known.clear()
-                fresh = list(dict.fromkeys(words))
-            encoded = self.tokenizer.encode_batch([w.decode() for w in fresh], add_special_tokens=False)
-            for word, e in zip(fresh, encoded):
-                known[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in e.ids)
-        return b"".join(map(known.__getitem__, words)) + END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
+        if len(known) > MAX_CACHED_WORDS:
+            known.clear()
+        fresh = [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in known]
+        for lo in range(0, len(fresh), 10_000):
+            part = fresh[lo : lo + 10_000]
+            found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            cuts = (np.searchsorted(np.array(found.word_ids), np.arange(len(part) + 1)) * ID_BYTES).tolist()
+            known.update(zip(part, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+        end = END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
+        return [b"".join(map(known.__getitem__, words)) + end for words in split]
 
 
 def fill_sequence(pool: list[tuple[int, int, int]], size: int) -> list[tuple[int, int, int]]:
@@ -91,6 +96,13 @@ def fill_pool(pool: list[tuple[int, int, int]], context: int, last: bool) -> Ite
         waiting -= size
 
 
+def encoded(encoder: WordEncoder, batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
+    """doc_id and token ids of every row, some hundred texts at a time."""
+    for lo in range(0, batch.num_rows, ENCODED_TEXTS):
+        ids, texts = (c.to_pylist() for c in batch.slice(lo, ENCODED_TEXTS).columns)
+        yield from zip(ids, encoder.encode(texts))
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, context: int = 2048, step_tokens: int = 1 << 17
 ) -> DataFrame:
@@ -132,8 +144,7 @@ def pack_documents(
 
         full: list[list[tuple[int, int, int]]] = []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py())
+            for doc_id, ids in encoded(encoder, batch):
                 n = len(ids) // ID_BYTES
                 held[seen] = (doc_id, ids)
                 whole = n - n % context

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Bound of the training sample: labelled rows per class and model.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1500
 N_MODELS = 4
-MAX_CACHED_WORDS = 1 << 19
+MAX_CACHED_WORDS = 1 << 17
+#: While parts are counted, those seen once are forgotten whenever there are more than this.
+MAX_COUNTED_PARTS = 1 << 18
 
 
 def parts_of(text: str | None) -> set[str]:
@@ -56,6 +58,8 @@ def choose_parts(toxic: list[str], unlabelled: list[str], n_parts: int, least: f
     in_toxic, in_rest = Counter(), Counter()
     for text in toxic:
         in_toxic.update(parts_of(text))
+        if len(in_toxic) > MAX_COUNTED_PARTS:
+            in_toxic = Counter({p: n for p, n in in_toxic.items() if n > 1})
     for text in unlabelled:
         in_rest.update(parts_of(text) & in_toxic.keys())
     n, m = len(toxic), len(unlabelled)
