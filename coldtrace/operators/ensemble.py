@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldtrace.functions.columns import as_flag
+from coldtrace.functions.columns import as_flag, modified_z
 from coldtrace.operators.quality import any_missing
-from coldtrace.operators.robust import slope_drift_flags
+from coldtrace.operators.robust import median_mad, slope_drift_flags
 from coldtrace.operators.rolling import (
     centred_bounds,
     centred_stats,
@@ -29,7 +29,7 @@ from coldtrace.operators.series import (
     with_frames,
 )
 from coldtrace.schema import CHANNELS, DRIFT_CHANNELS, KEY, ROW_ID, TS
-from coldtrace.session import materialize
+from coldtrace.session import write_once
 
 ZSCORE_DETECTORS = [f"{c}_zscore" for c in CHANNELS]
 
@@ -97,8 +97,10 @@ def statistical_detection(
     core = core.withColumn(
         "flag_temperature_flatline", as_flag(F.col("flatline_std") < flatline_thresh)
     ).withColumns({f"flag_{c}_zscore": as_flag(F.abs(F.col(f"z_{c}")) > z_thresh) for c in CHANNELS})
-    # The slope medians and the final rows both read ``core``: write it once.
-    flagged = slope_drift_flags(materialize(core), DRIFT_CHANNELS, n_mad)
+    # The slope medians and the final rows both read ``core``: write it once, without what the
+    # flags above were made of, and let later reads prune the rest.
+    core = core.drop("flatline_std", *[f"z_{c}" for c in CHANNELS])
+    flagged = slope_drift_flags(write_once(core, "flags"), DRIFT_CHANNELS, n_mad)
     predicted, explained = combine_flags(STATISTICAL_DETECTORS)
     return flagged.withColumn("predicted_anomaly", predicted).withColumn("flagged_by", explained)
 
@@ -114,3 +116,21 @@ def statistical_flags(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> D
         "predicted_anomaly",
         "flagged_by",
     )
+
+
+def spike_aware_detection(readings: DataFrame, n_mad: float = 3.0, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """``statistical_detection`` with channel flags that a single spike can raise.
+
+    A value inside its own short frame can't get far from the frame's mean. Here each channel
+    value is scored against the median and MAD of its whole series instead.
+    """
+    rows = statistical_detection(readings, spec)
+    stats = median_mad(rows).groupBy(KEY).pivot("channel", list(CHANNELS))
+    wide = stats.agg(F.first("median").alias("median"), F.first("mad").alias("mad"))
+    flags = {
+        f"flag_{c}_zscore": as_flag(F.abs(modified_z(F.col(c), F.col(f"{c}_median"), F.col(f"{c}_mad"))) > n_mad)
+        for c in CHANNELS
+    }
+    flagged = rows.join(wide, KEY, "left").withColumns(flags)
+    predicted, explained = combine_flags(STATISTICAL_DETECTORS)
+    return flagged.withColumn("predicted_anomaly", predicted).withColumn("flagged_by", explained).select(*rows.columns)

@@ -20,8 +20,12 @@ def attach_labels(detected: DataFrame, labels_first: DataFrame, key: str = KEY,
     """Left join of detector rows to the first label per (sensor, ts); the row count is unchanged.
 
     Unmatched rows are normal (is_anomaly 0) with a null type. Both rows of a duplicate
-    timestamp receive the same label.
+    timestamp receive the same label. Labels without a ``key`` column are matched by time alone.
     """
+    if key not in labels_first.columns:
+        return detected.join(labels_first.select(ts, "is_anomaly", "anomaly_type"), ts, "left").withColumn(
+            "is_anomaly", F.coalesce(F.col("is_anomaly"), F.lit(0)).cast("int")
+        )
     right = labels_first.select(
         F.col(key).alias("_lk"), F.col(ts).alias("_lt"), "is_anomaly", "anomaly_type"
     )
@@ -204,7 +208,7 @@ def compare_detectors(
         F.inline(F.array(*[F.struct(F.lit(d).alias("detector"), F.col(f"flag_{d}").alias("fired")) for d in detectors])),
     )
     fam = families.select(F.col("detector"), F.col("family"))
-    long = long.join(F.broadcast(fam), "detector", "left")
+    long = long.join(fam, "detector", "left")
 
     def scored(grouped: DataFrame, level: str, name: str, family: str) -> DataFrame:
         a, p, n = F.col("is_anomaly") == 1, F.col("fired") == 1, F.col("_n")

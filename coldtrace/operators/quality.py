@@ -86,14 +86,15 @@ def first_label(labels: DataFrame, key: str = KEY, ts: str = TS, order: str = "l
     """The answer key with one row per (sensor, ts): the first row by ``order`` wins, null
     is_anomaly is 0.
 
-    A mergeable min over a struct led by the order column, so each group is reduced map-side.
+    Labels without a ``key`` column are reduced per ts. A mergeable min over a struct led by the
+    order column, so each group is reduced map-side.
     """
-    best = labels.groupBy(key, ts).agg(
+    keys = [c for c in (key, ts) if c in labels.columns]
+    best = labels.groupBy(*keys).agg(
         F.min(F.struct(order, "is_anomaly", "anomaly_type")).alias("_first")
     )
     return best.select(
-        key,
-        ts,
+        *keys,
         F.col(f"_first.{order}").alias(order),
         F.coalesce(F.col("_first.is_anomaly"), F.lit(0)).cast("int").alias("is_anomaly"),
         F.col("_first.anomaly_type").alias("anomaly_type"),

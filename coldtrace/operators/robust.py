@@ -16,7 +16,12 @@ from coldtrace.functions.quantiles import SKETCH_ACCURACY, exact_quantiles
 from coldtrace.operators.rolling import ID_COLS, long_by_channel, slopes_wide
 from coldtrace.operators.series import DEFAULT_SPEC, SeriesSpec
 from coldtrace.schema import CHANNELS, DRIFT_CHANNELS, KEY
-from coldtrace.session import materialize
+from coldtrace.session import materialize, write_once
+
+
+def _middle(value: F.Column, accuracy: int) -> F.Column:
+    """Mean of the two middle ranks; the sketch alone gives the lower one, and so does its mirror."""
+    return (F.percentile_approx(value, 0.5, accuracy) - F.percentile_approx(-value, 0.5, accuracy)) / 2
 
 
 def median_mad_long(
@@ -35,9 +40,9 @@ def median_mad_long(
     keys = list(keys)
     groups = long.groupBy(*keys).agg(F.count(value).alias("n_values"))
     if approximate:
-        med = long.groupBy(*keys).agg(F.percentile_approx(value, 0.5, accuracy).alias("median"))
+        med = long.groupBy(*keys).agg(_middle(F.col(value), accuracy).alias("median"))
         dev = long.join(med, keys).select(*keys, F.abs(F.col(value) - F.col("median")).alias("_dev"))
-        mad = dev.groupBy(*keys).agg(F.percentile_approx("_dev", 0.5, accuracy).alias("mad"))
+        mad = dev.groupBy(*keys).agg(_middle(F.col("_dev"), accuracy).alias("mad"))
     else:
         # One row per group, read by the deviation pass and the result: write it once.
         med = materialize(exact_quantiles(long, keys, value, {"median": 0.5}).drop("n_values"))
@@ -119,7 +124,8 @@ def flag_drift(
     spec: SeriesSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Trailing slopes of the drift channels and their robust-z drift flags, one row per series row."""
-    slopes = slopes_wide(series, channels, window, spec)
+    # The slope medians and the final rows both read the slopes: write them once.
+    slopes = write_once(slopes_wide(series, channels, window, spec), "slopes")
     flagged = slope_drift_flags(slopes, channels, n_mad)
     shorts = list(channels.values())
     return flagged.select(

@@ -23,6 +23,7 @@ from coldtrace.operators.series import (
     with_frames,
 )
 from coldtrace.schema import CHANNELS, DRIFT_CHANNELS, KEY, ROW_ID, TS
+from coldtrace.session import write_once
 
 ID_COLS = [ROW_ID, KEY, TS]
 
@@ -225,7 +226,8 @@ def flag_jumps(
     for c in channels:
         deltas[f"_dp_{c}"] = F.col(c) - F.lag(c, 1).over(w)
         deltas[f"_dn_{c}"] = F.lead(c, 1).over(w) - F.col(c)
-    wide = core_rows(framed.withColumns(deltas))
+    wide = core_rows(framed.withColumns(deltas)).select(*ID_COLS, *deltas)
+    wide = write_once(wide, "deltas")
     long = long_by_channel(
         wide, ID_COLS, {c: {"delta_prev": f"_dp_{c}", "delta_next": f"_dn_{c}"} for c in channels}
     )

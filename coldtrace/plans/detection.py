@@ -19,6 +19,13 @@ def statistical_flags(spark: SparkSession, folder: str) -> DataFrame:
     return ensemble.statistical_flags(tables.readings(spark, folder))
 
 
+def spike_aware_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """The 13 flags with channel scores that catch single spikes, their OR and the explanation."""
+    flagged = ensemble.spike_aware_detection(tables.readings(spark, folder))
+    flags = [f"flag_{n}" for n in ensemble.STATISTICAL_DETECTORS]
+    return flagged.select(ROW_ID, KEY, TS, *flags, "predicted_anomaly", "flagged_by")
+
+
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     return features.impute_median(series(spark, folder))
 

@@ -61,6 +61,29 @@ def compare_detectors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ensemble_recall_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Per anomaly type, what the frame-based and the spike-aware ensemble catch, and their false alarms."""
+    readings = tables.readings(spark, folder)
+    labels = quality.first_label(tables.reading_labels(spark, folder))
+    ensembles = {
+        "present": ensemble.statistical_detection(readings),
+        "spike_aware": ensemble.spike_aware_detection(readings),
+    }
+    by_type = alarms = None
+    for name, detected in ensembles.items():
+        judged = evaluate.attach_labels(detected.select(ROW_ID, KEY, TS, "predicted_anomaly", "flagged_by"), labels)
+        recall = evaluate.recall_by_type(evaluate.explode_anomaly_types(judged)).select(
+            "single_type", "total_points", F.col("caught").alias(f"{name}_caught"),
+            F.col("catch_rate_pct").alias(f"{name}_catch_rate_pct"),
+        )
+        false_alarms = judged.agg(
+            F.count_if((F.col("is_anomaly") == 0) & (F.col("predicted_anomaly") == 1)).alias(f"{name}_false_alarms")
+        )
+        by_type = recall if by_type is None else by_type.join(recall.drop("total_points"), "single_type")
+        alarms = false_alarms if alarms is None else alarms.join(false_alarms)
+    return by_type.join(alarms)
+
+
 def catches_by_detector_and_type(spark: SparkSession, folder: str) -> DataFrame:
     flags = [f"flag_{d}" for d in ensemble.STATISTICAL_DETECTORS]
     exploded = evaluate.explode_anomaly_types(evaluated(spark, folder), extra=flags)

@@ -48,7 +48,7 @@ READING_COLUMNS = ["file_name", "line_no", *FIELD_NAMES]
 
 def clean_line(line: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), r"\r\z", "")
 
 
 def unquote(field: Column) -> Column:
