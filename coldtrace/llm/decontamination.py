@@ -28,7 +28,7 @@ PASSAGE_WORDS = 50
 #: Passages searched at once; bounds the latent model that tasks receive.
 BLOCK_PASSAGES = 2000
 #: Terms in a larger share of documents say nothing about a passage.
-COMMON_SHARE = 0.02
+COMMON_SHARE = 0.1
 ANSWER_WORDS = 5
 
 
@@ -183,7 +183,7 @@ def block_leaks(
 
 
 def benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cosine: float = 0.6, least_share: float = 0.8
+    docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cosine: float = 0.5, least_share: float = 0.8
 ) -> DataFrame:
     """(doc_id, item_id, near_word, share) for every document that holds a benchmark passage.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Bound of the training sample: labelled rows per class and model.
-SAMPLE_ROWS = 1500
+SAMPLE_ROWS = 2000
 N_MODELS = 4
 MAX_CACHED_WORDS = 1 << 17
 #: While parts are counted, those seen once are forgotten whenever there are more than this.
