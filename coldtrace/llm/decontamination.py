@@ -157,12 +157,16 @@ def block_leaks(
             windows = np.concatenate([windows, sums])
             starts = np.concatenate([steps[chunk], steps[chunk]]) * step
             windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-            for window, item in zip(*np.nonzero(windows @ targets.T >= least_cosine)):
+            last, first_word, around = -1, 0, set()
+            for window, item in zip(*(x.tolist() for x in np.nonzero(windows @ targets.T >= least_cosine))):
+                if window != last:
+                    last, first_word = window, int(starts[window])
+                    around = set(words[max(0, first_word - PASSAGE_WORDS) : first_word + 2 * PASSAGE_WORDS])
                 wanted = items[item][1]
-                start = max(0, int(starts[window]) - len(wanted))
-                region = words[start : int(starts[window]) + PASSAGE_WORDS + len(wanted)]
-                if sum(map(set(region).__contains__, wanted)) < least_share * len(wanted):
+                if sum(map(around.__contains__, wanted)) < least_share * len(wanted):
                     continue
+                start = max(0, first_word - len(wanted))
+                region = words[start : first_word + PASSAGE_WORDS + len(wanted)]
                 share = common_subsequence(wanted, region) / len(wanted)
                 answer = wanted[-ANSWER_WORDS:]
                 if share >= least_share and 2 * len(set(answer).intersection(region)) >= len(set(answer)):
