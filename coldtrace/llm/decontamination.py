@@ -126,8 +126,44 @@ def common_subsequence(a: list[str], b: list[str]) -> int:
     return len(a) - row.bit_count()
 
 
+class RarePlaces:
+    """Tells which passages can be near a place of a text, from their rarest words alone.
+
+    A text that holds ``least_share`` of a passage lacks less than the rest of its words, so one
+    of slightly more than that many rarest words must be there. Passages with too few known
+    words can be anywhere.
+    """
+
+    def __init__(self, passages: list[list[str]], idf: dict[str, float], index: dict[str, int], least_share: float):
+        pairs = set()
+        self.anywhere = np.zeros(len(passages), bool)
+        for passage, words in enumerate(passages):
+            n = int((1 - least_share) * len(words) + 1e-9) + 1
+            rarest = sorted((w for w in words if w in index), key=lambda w: -idf[w])[:n]
+            self.anywhere[passage] = len(rarest) < n
+            pairs.update((index[w], passage) for w in rarest)
+        terms, self.passages = np.array(sorted(pairs), np.int64).reshape(-1, 2).T
+        self.first = np.searchsorted(terms, np.arange(len(index) + 1))
+
+    def keys(self, terms: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Sorted keys of the passages and steps where one of their rarest words stands."""
+        times = self.first[terms + 1] - self.first[terms]
+        at = np.repeat(self.first[terms] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        return np.sort((self.passages[at] << 32) + np.repeat(steps, times))
+
+    def possible(self, keys: np.ndarray, passages: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """True where a passage has one of its rarest words in steps ``low`` to ``high``."""
+        base = passages << 32
+        return self.anywhere[passages] | (np.searchsorted(keys, base + low) < np.searchsorted(keys, base + high + 1))
+
+
 def block_leaks(
-    docs: DataFrame, passages: pd.DataFrame, latent: dict[str, np.ndarray], least_cosine: float, least_share: float
+    docs: DataFrame,
+    passages: pd.DataFrame,
+    latent: dict[str, np.ndarray],
+    idf: dict[str, float],
+    least_cosine: float,
+    least_share: float,
 ) -> DataFrame:
     """Leaks of one block of passages; see ``benchmark_leaks``."""
     items = [(int(i), list(w)) for i, w in zip(passages["item_id"], passages["words"])]
@@ -138,6 +174,7 @@ def block_leaks(
     step = PASSAGE_WORDS // 2
     index = {t: i for i, t in enumerate(latent)}
     vectors = np.array(list(latent.values()))
+    rare = RarePlaces([own for _, own in items], idf, index, least_share)
 
     def leaks_of(words: list[str]) -> Iterator[tuple[int, int, float]]:
         rows = np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
@@ -146,6 +183,7 @@ def block_leaks(
             return
         known = rows[at]
         steps, first = np.unique(at // step, return_index=True)
+        keys = rare.keys(known, at // step)
         for lo in range(0, len(steps), 4096):
             chunk = slice(lo, min(lo + 4097, len(steps)))
             ends = np.append(first, len(at))
@@ -157,8 +195,11 @@ def block_leaks(
             windows = np.concatenate([windows, sums])
             starts = np.concatenate([steps[chunk], steps[chunk]]) * step
             windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+            near, item_of = np.nonzero(windows @ targets.T >= least_cosine)
+            place = starts[near] // step
+            possible = rare.possible(keys, item_of, place - 2, place + 3)
             last, first_word, around = -1, 0, set()
-            for window, item in zip(*(x.tolist() for x in np.nonzero(windows @ targets.T >= least_cosine))):
+            for window, item in zip(near[possible].tolist(), item_of[possible].tolist()):
                 if window != last:
                     last, first_word = window, int(starts[window])
                     around = set(words[max(0, first_word - PASSAGE_WORDS) : first_word + 2 * PASSAGE_WORDS])
@@ -206,7 +247,7 @@ def benchmark_leaks(
         n_docs, counts = document_counts(docs, terms)
         idf = {t: float(np.log((n_docs + 1) / (counts.get(t, 0) + 1)) + 0.1) for t in terms}
         known = {t: v for t, v in idf.items() if counts.get(t, 0) <= COMMON_SHARE * n_docs} or idf
-        blocks.append(block_leaks(docs, own, latent_terms(block, known, rank), least_cosine, least_share))
+        blocks.append(block_leaks(docs, own, latent_terms(block, known, rank), known, least_cosine, least_share))
     if not blocks:
         return docs.select(F.lit(0).cast("long").alias("doc_id")).limit(0).selectExpr(
             "doc_id", "doc_id as item_id", "doc_id as near_word", "double(doc_id) as share"
