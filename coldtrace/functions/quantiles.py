@@ -1,11 +1,10 @@
 """Exact quantiles per group without holding a large group in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation buffer.
-That is fine for groups of bounded size, and those (at most ``small_group`` values) use it
-directly. A larger group, such as a hub logger holding a large share of all rows, is first
-bracketed with an approximate sketch (``percentile_approx``: mergeable, bounded memory) around
-the wanted rank; only the values inside the bracket are then ranked exactly, and the count of
-values below the bracket shifts their ranks.
+That is fine while every group is of bounded size. Beyond that, equal values are counted first,
+the distinct ones are sorted into slices that may each hold part of a group, and only the slices
+where a wanted rank falls are ranked. Neither a hub logger with a large share of all rows nor a
+column that is nearly constant fills one task.
 
 Results use linear interpolation between the two closest ranks (so the median of an even count
 is the mean of the two middle values).
@@ -15,144 +14,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 20_000
+from coldtrace.session import write_once
+
 SMALL_GROUP = 50_000
 
 
 def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: dict[str, float],
-    *,
-    accuracy: int = SKETCH_ACCURACY,
-    small_group: int = SMALL_GROUP,
+    df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float], *, small_group: int = SMALL_GROUP
 ) -> DataFrame:
     """One row per group of ``keys`` with ``n_values`` and one column per named probability.
 
     ``df`` holds ``keys`` and a double ``value`` column; nulls are ignored, and groups with no
-    non-null value do not appear.
+    non-null value do not appear. Without keys all rows are one group, which always has its row.
     """
-    keys = list(keys)
-    if not keys:
-        return _pooled_quantiles(df, value, probs, accuracy, small_group)
-    pooled = not keys
-    if pooled:
-        # One pooled group under a constant key; its one-row tables are broadcast.
-        df = df.withColumn("_all", F.lit(0))
-        keys = ["_all"]
-    names = list(probs)
     present = df.select(*keys, F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
-    counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_values"))
-
-    def tag(table):
-        return F.broadcast(table) if pooled else table
-
-    big = counts.filter(F.col("n_values") > small_group)
-    if not big.take(1):
-        # Every group is bounded: one exact aggregate (the decision is a small count job).
-        out = present.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n_values"), *[F.percentile("_x", probs[n]).alias(n) for n in names]
-        )
-        return out.drop("_all") if pooled else out
-    small = counts.filter(F.col("n_values") <= small_group).select(*keys)
-    exact_small = (
-        present.join(tag(small), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(*[F.percentile("_x", probs[n]).alias(n) for n in names])
+    n_values = F.count(F.lit(1)).alias("n_values")
+    if present.groupBy(*keys).agg(n_values).filter(F.col("n_values") > small_group).isEmpty():
+        return present.groupBy(*keys).agg(n_values, *[F.percentile("_x", q).alias(name) for name, q in probs.items()])
+    return _sliced_quantiles(present, list(keys), probs)
+
+
+def _sliced_quantiles(present: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
+    """Quantiles of groups of any size, from sorted slices of their distinct values."""
+    distinct = present.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_times"))
+    slices = distinct.repartitionByRange(*keys, "_x").withColumn("_slice", F.spark_partition_id())
+    slices = write_once(slices, "value-slices")
+
+    group = Window.partitionBy(*keys)
+    sizes = slices.groupBy(*keys, "_slice").agg(F.sum("_times").alias("_size"))
+    sizes = sizes.select(
+        *keys, "_slice", "_size",
+        (F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")).alias("_before"),
+        F.sum("_size").over(group).alias("n_values"),
+    )
+
+    def position(q: float) -> Column:
+        return F.lit(q) * (F.col("n_values") - 1)
+
+    ranks = F.array(*[rank(position(q)) for q in probs.values() for rank in (F.floor, F.ceil)])
+    holds_rank = F.exists(ranks, lambda r: (r >= F.col("_before")) & (r < F.col("_before") + F.col("_size")))
+    wanted = sizes.filter(holds_rank)
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in [*keys, "_slice"]]
+    rows = slices.alias("a").join(wanted.alias("b"), same).select("a.*", "_before", "n_values")
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_x")
+    rows = rows.withColumn("_end", F.col("_before") + F.sum("_times").over(in_slice))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_times")), F.col("_x")))
+
+    ends = [
+        value_at(rank(position(q))).alias(f"_{side}_{name}")
+        for name, q in probs.items()
+        for side, rank in (("low", F.floor), ("high", F.ceil))
+    ]
+    found = rows.groupBy(*keys).agg(F.max("n_values").alias("n_values"), *ends)
+    return found.select(
+        *keys, "n_values",
+        *[
+            (F.col(f"_low_{name}") + (position(q) - F.floor(position(q))) * (F.col(f"_high_{name}") - F.col(f"_low_{name}"))).alias(name)
+            for name, q in probs.items()
+        ],
     )
-    bracketed = _bracketed(present.join(tag(big.select(*keys)), keys, "left_semi"), big, keys, probs, accuracy, tag)
-    values = exact_small.unionByName(bracketed)
-    out = counts.join(values, keys, "left").select(*keys, "n_values", *names)
-    return out.drop("_all") if pooled else out
-
-
-def _bracketed(present, counts, keys, probs, accuracy, tag):
-    """Exact quantiles of large groups by ranking only a sketch-bounded slice of each."""
-    names = list(probs)
-    eps = 4.0 / accuracy
-    sketch_probs = []
-    for name in names:
-        q = probs[name]
-        sketch_probs += [max(q - eps, 0.0), min(q + eps, 1.0)]
-    sketch = present.groupBy(*keys).agg(F.percentile_approx("_x", sketch_probs, accuracy).alias("_sketch"))
-    bounds = counts.join(sketch, keys)
-    result = None
-    for i, name in enumerate(names):
-        q = probs[name]
-        pos = F.lit(q) * (F.col("n_values") - 1)
-        b = bounds.select(
-            *keys,
-            F.col("_sketch")[2 * i].alias("_lo"),
-            F.col("_sketch")[2 * i + 1].alias("_hi"),
-            F.floor(pos).cast("long").alias("_r1"),
-            F.ceil(pos).cast("long").alias("_r2"),
-            (pos - F.floor(pos)).alias("_frac"),
-        )
-        joined = present.join(tag(b), keys)
-        below = joined.groupBy(*keys).agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
-        inside = joined.filter((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-        ranked = inside.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_x")) - 1)
-        ranked = ranked.join(tag(below), keys)
-        at = F.col("_rank") + F.col("_below")
-        picked = ranked.groupBy(*keys, "_frac").agg(
-            F.max(F.when(at == F.col("_r1"), F.col("_x"))).alias("_v1"),
-            F.max(F.when(at == F.col("_r2"), F.col("_x"))).alias("_v2"),
-        )
-        part = picked.select(*keys, (F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1"))).alias(name))
-        result = part if result is None else result.join(part, keys, "full")
-    return result
-
-
-def _pooled_quantiles(df: DataFrame, value: str, probs: dict[str, float], accuracy: int, small_group: int) -> DataFrame:
-    """Exact quantiles of one pooled group, narrowing a sketch bracket until it is small.
-
-    Each round brackets the wanted ranks with ``percentile_approx`` and counts the values
-    below and inside the bracket (one small action), keeping only the values inside; a round
-    shrinks the candidates by about ``accuracy / 10``. When at most ``small_group`` remain,
-    they are ranked exactly. The result is one row with ``n_values`` and the named quantiles.
-    """
-    from coldtrace.session import materialize
-
-    spark = df.sparkSession
-    present = df.select(F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
-    n = present.count()
-    out = {"n_values": n}
-    for name, q in probs.items():
-        if n == 0:
-            out[name] = None
-            continue
-        pos = q * (n - 1)
-        r1, r2, frac = int(pos // 1), int(-(-pos // 1)), pos - int(pos // 1)
-        rows, size, eps = present, n, 4.0 / accuracy
-        settled = None
-        while size > small_group:
-            centre = r1 / (size - 1)
-            lo_q, hi_q = max(centre - eps, 0.0), min(centre + eps + (r2 - r1) / (size - 1), 1.0)
-            lo, hi = rows.agg(F.percentile_approx("_x", [lo_q, hi_q], accuracy)).first()[0]
-            below, inside = rows.agg(
-                F.count_if(F.col("_x") < lo), F.count_if((F.col("_x") >= lo) & (F.col("_x") <= hi))
-            ).first()
-            if lo == hi and below <= r1 and r2 < below + inside:
-                settled = lo  # every candidate rank holds the same value
-                break
-            if not (below <= r1 and r2 < below + inside) or inside >= size:
-                if eps >= 0.5:
-                    break
-                eps *= 4  # the sketch missed the ranks: widen and retry
-                continue
-            rows = materialize(rows.filter((F.col("_x") >= lo) & (F.col("_x") <= hi)))
-            r1, r2, size = r1 - below, r2 - below, inside
-        if settled is not None:
-            out[name] = settled
-            continue
-        ranked = rows.withColumn("_rank", F.row_number().over(Window.orderBy("_x")) - 1)
-        picked = dict(
-            ranked.filter(F.col("_rank").isin(r1, r2)).select("_rank", "_x").collect()
-        )
-        out[name] = picked[r1] + frac * (picked[r2] - picked[r1])
-    schema = "n_values long, " + ", ".join(f"{name} double" for name in probs)
-    return spark.createDataFrame([tuple(out[c] for c in ["n_values", *probs])], schema)

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldtrace.functions.columns import as_flag, mad_floor, modified_z
-from coldtrace.functions.quantiles import SKETCH_ACCURACY, exact_quantiles
+from coldtrace.functions.quantiles import exact_quantiles
 from coldtrace.operators.rolling import ID_COLS, long_by_channel, slopes_wide
 from coldtrace.operators.series import DEFAULT_SPEC, SeriesSpec
 from coldtrace.schema import CHANNELS, DRIFT_CHANNELS, KEY
 from coldtrace.session import materialize, write_once
 
 
+#: Approximate medians are off by at most 1 / SKETCH_ACCURACY of a group's ranks.
+SKETCH_ACCURACY = 20_000
+
+
 def _middle(value: F.Column, accuracy: int) -> F.Column:
     """Mean of the two middle ranks; the sketch alone gives the lower one, and so does its mirror."""
     return (F.percentile_approx(value, 0.5, accuracy) - F.percentile_approx(-value, 0.5, accuracy)) / 2

@@ -111,9 +111,9 @@ def fit_forest_model(spark: SparkSession, readings: DataFrame, contamination: fl
 
     series_ = series_rows(readings)
     scaling = materialize(features.scaling_table(series_))
-    train = forest.training_rows(features.apply_scaling(series_, scaling))
+    train = materialize(forest.training_rows(features.apply_scaling(series_, scaling)))
     nodes = forest.fit_isolation_forest(train).toPandas()
-    scored = forest.score_rows(spark, train, nodes)
+    scored = materialize(forest.score_rows(spark, train, nodes).select("raw_score"))
     offset = exact_quantiles(scored, [], "raw_score", {"offset": contamination}).collect()[0]["offset"]
     return scaling, nodes, offset
 

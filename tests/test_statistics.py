@@ -14,19 +14,23 @@ from coldtrace.operators import context, evaluate, robust
 from coldtrace.operators.series import series_rows
 
 
-def test_exact_quantiles_match_numpy_on_bracketed_groups(spark):
+def test_exact_quantiles_match_numpy_on_large_groups(spark):
     rng = np.random.default_rng(3)
     pdf = pd.concat(
         [
             pd.DataFrame({"g": "big", "x": rng.lognormal(size=5000)}),
             pd.DataFrame({"g": "ties", "x": np.repeat([1.0, 2.0, 3.0], [1000, 10, 2000])}),
             pd.DataFrame({"g": "small", "x": [1.0, 2.0, 3.0, 10.0]}),
+            pd.DataFrame({"g": "constant", "x": np.append(np.full(3000, 7.0), np.arange(30.0))}),
+            pd.DataFrame({"g": "split", "x": np.repeat([1.0, 4.0], 500)}),
+            pd.DataFrame({"g": [None] * 3, "x": [5.0, 6.0, 9.0]}),
         ]
     )
     df = spark.createDataFrame(pdf)
-    # A tiny small-group limit and sketch accuracy force the bracketed path.
-    got = exact_quantiles(df, ["g"], "x", {"q05": 0.05, "median": 0.5}, accuracy=200, small_group=100)
+    # A tiny small-group limit forces the path for large groups.
+    got = exact_quantiles(df, ["g"], "x", {"q05": 0.05, "median": 0.5}, small_group=100)
     by = {r.g: r for r in got.collect()}
+    assert len(by) == 6 and by[None].median == 6.0
     for g, part in pdf.groupby("g"):
         assert by[g].n_values == len(part)
         assert math.isclose(by[g].median, np.quantile(part.x, 0.5), rel_tol=1e-12)
@@ -36,7 +40,7 @@ def test_exact_quantiles_match_numpy_on_bracketed_groups(spark):
 
 def test_pooled_quantile(spark):
     df = spark.createDataFrame(pd.DataFrame({"x": np.arange(1001, dtype=float)}))
-    got = exact_quantiles(df, [], "x", {"p": 0.05}, accuracy=50, small_group=10).collect()[0]
+    got = exact_quantiles(df, [], "x", {"p": 0.05}, small_group=10).collect()[0]
     assert math.isclose(got.p, 50.0)
 
 
@@ -123,5 +127,5 @@ def test_labels_join_keeps_row_count(spark):
 def test_pooled_quantile_of_a_mostly_constant_column(spark):
     values = np.concatenate([np.full(3000, 7.0), np.arange(100, dtype=float)])
     df = spark.createDataFrame(pd.DataFrame({"x": values}))
-    got = exact_quantiles(df, [], "x", {"p": 0.5, "q": 0.01}, accuracy=50, small_group=10).collect()[0]
+    got = exact_quantiles(df, [], "x", {"p": 0.5, "q": 0.01}, small_group=10).collect()[0]
     assert got.p == np.quantile(values, 0.5) and math.isclose(got.q, np.quantile(values, 0.01))
