@@ -31,12 +31,16 @@ def landed_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def curate_readings(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """Merge delivered readings into a curated table, one row per reading_id, NaN as null.
 
-    The readings are merged in ``batches`` slices by arrival time and then merged again whole;
-    the second pass adds nothing, which is the rerun guarantee.
+    The readings are merged in ``batches`` slices by day of arrival, so that a reading delivered
+    again may come with a later slice, and then merged again whole; the second pass adds
+    nothing, which is the rerun guarantee. Readings without an arrival time come first.
     """
     table = scratch_path(spark, "curated")
     readings = tables.readings(spark, folder).withColumns({c: nan_to_null(c) for c in CHANNELS})
-    slot = F.pmod(F.xxhash64("reading_id"), F.lit(batches))
+    day = F.unix_date(F.to_date("received_at"))
+    first, last = readings.agg(F.min(day), F.max(day)).first()
+    n_days = (last or 0) - (first or 0) + 1
+    slot = F.coalesce(F.floor((day - F.lit(first or 0)) * batches / n_days), F.lit(0))
     for b in range(batches):
         sinks.merge_new_readings(spark, readings.filter(slot == b), table)
     sinks.merge_new_readings(spark, readings, table)
