@@ -1,7 +1,7 @@
 """Robust whole-series statistics: exact median and MAD, modified z-scores and drift flags.
 
 Medians are computed per (sensor, channel) group with ``exact_quantiles``, which ranks only a
-narrow bracket of each large group, and are joined back to the rows by key.
+narrow slice of each large group, and are joined back to the rows by key.
 """
 
 from __future__ import annotations
