@@ -3,7 +3,7 @@
 Benchmark texts are cut into passages, weighted by TF-IDF with document counts from the whole
 corpus, and reduced to a latent space by a randomised SVD whose matrix products run as Spark
 aggregations. Overlapping windows of every document are projected into that space; windows
-close to a passage by cosine are candidates. A candidate is a leak if the longest common
+close to a passage by cosine, or that hold enough of its vector, are candidates. A candidate is a leak if the longest common
 subsequence of words covers enough of the passage, and its end, where an answer stands, is there.
 """
 
@@ -27,8 +27,6 @@ WORD = re.compile(r"\w+")
 PASSAGE_WORDS = 50
 #: Passages searched at once; bounds the latent model that tasks receive.
 BLOCK_PASSAGES = 2000
-#: Terms in a larger share of documents say nothing about a passage.
-COMMON_SHARE = 0.1
 ANSWER_WORDS = 5
 
 
@@ -170,7 +168,8 @@ def block_leaks(
     rank = len(next(iter(latent.values())))
     zero = np.zeros(rank, np.float32)
     targets = np.array([sum((latent[w] for w in own if w in latent), zero) for _, own in items], np.float32)
-    targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
+    sizes = np.maximum(np.linalg.norm(targets, axis=1), 1e-9)
+    targets /= sizes[:, None]
     step = PASSAGE_WORDS // 2
     index = {t: i for i, t in enumerate(latent)}
     vectors = np.array(list(latent.values()))
@@ -194,8 +193,9 @@ def block_leaks(
             windows[follows] += sums[follows + 1]
             windows = np.concatenate([windows, sums])
             starts = np.concatenate([steps[chunk], steps[chunk]]) * step
-            windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-            near, item_of = np.nonzero(windows @ targets.T >= least_cosine)
+            # Rare words beside a passage of common ones outweigh it: a larger window need only hold its share.
+            least = np.minimum(np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9), sizes)
+            near, item_of = np.nonzero(windows @ targets.T >= least_cosine * least)
             place = starts[near] // step
             possible = rare.possible(keys, item_of, place - 2, place + 3)
             last, first_word, around = -1, 0, set()
@@ -246,8 +246,7 @@ def benchmark_leaks(
         terms = frozenset(w for words in own["words"] for w in words)
         n_docs, counts = document_counts(docs, terms)
         idf = {t: float(np.log((n_docs + 1) / (counts.get(t, 0) + 1)) + 0.1) for t in terms}
-        known = {t: v for t, v in idf.items() if counts.get(t, 0) <= COMMON_SHARE * n_docs} or idf
-        blocks.append(block_leaks(docs, own, latent_terms(block, known, rank), known, least_cosine, least_share))
+        blocks.append(block_leaks(docs, own, latent_terms(block, idf, rank), idf, least_cosine, least_share))
     if not blocks:
         return docs.select(F.lit(0).cast("long").alias("doc_id")).limit(0).selectExpr(
             "doc_id", "doc_id as item_id", "doc_id as near_word", "double(doc_id) as share"
