@@ -1,10 +1,11 @@
 """Find benchmark passages in documents, paraphrases with some words changed included.
 
-Benchmark texts are cut into passages, weighted by TF-IDF with document counts from the whole
+Benchmark texts are cut into overlapping passages, weighted by TF-IDF with document counts from the whole
 corpus, and reduced to a latent space by a randomised SVD whose matrix products run as Spark
 aggregations. Overlapping windows of every document are projected into that space; windows
 close to a passage by cosine, or that hold enough of its vector, are candidates. A candidate is a leak if the longest common
-subsequence of words covers enough of the passage, and its end, where an answer stands, is there.
+subsequence of words covers enough of the passage. Of the passage that ends a benchmark text, the
+end, where an answer stands, must be there too.
 """
 
 from __future__ import annotations
@@ -35,20 +36,27 @@ def words_of(text: str | None) -> list[str]:
 
 
 def benchmark_passages(benchmark: DataFrame) -> DataFrame:
-    """(passage, item_id, words): every benchmark text in passages of nearly equal length."""
+    """(passage, item_id, words, last): every benchmark text in passages of nearly equal length.
 
-    @F.pandas_udf("array<array<string>>")
+    Each passage overlaps the next by half, so that an excerpt across a cut holds a passage too.
+    ``last`` marks the passage that ends its text.
+    """
+
+    @F.pandas_udf("array<struct<words:array<string>,last:boolean>>")
     def cut(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
             words = words_of(text)
             n = -(-len(words) // PASSAGE_WORDS)
-            out.append([list(p) for p in np.array_split(np.array(words, dtype=object), n)] if n else [])
+            parts = np.array_split(np.array(words, dtype=object), n) if n else []
+            halves = [list(half) for part in parts for half in np.array_split(part, 2)]
+            ends = range(1, len(halves))
+            out.append([{"words": halves[i - 1] + halves[i], "last": i == ends[-1]} for i in ends])
         return pd.Series(out)
 
-    cuts = benchmark.select("item_id", F.explode(cut("text")).alias("words")).distinct()
-    numbered = write_once(cuts.orderBy("item_id", "words").withColumn("at", F.monotonically_increasing_id()), "passages")
-    return numbered.select(F.col("at").alias("passage"), "item_id", "words")
+    cuts = benchmark.select("item_id", F.inline(cut("text"))).distinct()
+    numbered = write_once(cuts.orderBy("item_id", "words", "last").withColumn("at", F.monotonically_increasing_id()), "passages")
+    return numbered.select(F.col("at").alias("passage"), "item_id", "words", "last")
 
 
 def document_counts(docs: DataFrame, terms: frozenset[str]) -> tuple[int, dict[str, int]]:
@@ -164,16 +172,16 @@ def block_leaks(
     least_share: float,
 ) -> DataFrame:
     """Leaks of one block of passages; see ``benchmark_leaks``."""
-    items = [(int(i), list(w)) for i, w in zip(passages["item_id"], passages["words"])]
+    items = [(int(i), list(w), last) for i, w, last in zip(passages["item_id"], passages["words"], passages["last"].tolist())]
     rank = len(next(iter(latent.values())))
     zero = np.zeros(rank, np.float32)
-    targets = np.array([sum((latent[w] for w in own if w in latent), zero) for _, own in items], np.float32)
+    targets = np.array([sum((latent[w] for w in own if w in latent), zero) for _, own, _ in items], np.float32)
     sizes = np.maximum(np.linalg.norm(targets, axis=1), 1e-9)
     targets /= sizes[:, None]
     step = PASSAGE_WORDS // 2
     index = {t: i for i, t in enumerate(latent)}
     vectors = np.array(list(latent.values()))
-    rare = RarePlaces([own for _, own in items], idf, index, least_share)
+    rare = RarePlaces([own for _, own, _ in items], idf, index, least_share)
 
     def leaks_of(words: list[str]) -> Iterator[tuple[int, int, float]]:
         rows = np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
@@ -203,15 +211,15 @@ def block_leaks(
                 if window != last:
                     last, first_word = window, int(starts[window])
                     around = set(words[max(0, first_word - PASSAGE_WORDS) : first_word + 2 * PASSAGE_WORDS])
-                wanted = items[item][1]
+                item_id, wanted, last_of_text = items[item]
                 if sum(map(around.__contains__, wanted)) < least_share * len(wanted):
                     continue
                 start = max(0, first_word - len(wanted))
                 region = words[start : first_word + PASSAGE_WORDS + len(wanted)]
                 share = common_subsequence(wanted, region) / len(wanted)
-                answer = wanted[-ANSWER_WORDS:]
-                if share >= least_share and 2 * len(set(answer).intersection(region)) >= len(set(answer)):
-                    yield items[item][0], start, share
+                answer = set(wanted[-ANSWER_WORDS:]) if last_of_text else set()
+                if share >= least_share and 2 * len(answer.intersection(region)) >= len(answer):
+                    yield item_id, start, share
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
