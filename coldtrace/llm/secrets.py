@@ -22,9 +22,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
-#: A name, an assignment sign of some language, and a quoted or bare value.
+#: A type in a declaration, with its parameters and alternatives.
+TYPE = r"""(?:\[\]|[&*])*+(?:'\w++[ ])?(?:mut[ ])?[A-Za-z_][\w.]*+(?:[<\[][^\n=;"]{0,200}[>\]])?[?!]?"""
+TYPES = rf"{TYPE}(?:[ \t]*+\|[ \t]*+{TYPE})*"
+#: A name, its type if one is declared, an assignment sign of some language, and a quoted or bare value.
+#: A type follows a colon, or in Go a space: any type after ``var``, else one of text.
 PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*+(?::=|=>|=(?!=)|:(?!//))[ \t]*+"""
+    r"""(?<![\w.-])(?:(?P<var>var)[ \t]++)?(?P<name>[A-Za-z_][\w.-]*+)"""
+    rf"""(?:(?:[ \t]*+:[ \t]*+{TYPES}|[ \t]++(?:string|\[\]byte|(?(var){TYPE}|(?!))))(?=[ \t]*+=(?![=>])))?"""
+    r"""["'\]]{0,2}[ \t]*+(?::=|=>|=(?!=)|:(?!//))[ \t]*+"""
     r"""(?:"(?P<double>[^"\n]*+)"|'(?P<single>[^'\n]*+)'|(?P<bare>[^\s"',;(){}\[\]]++))""",
     re.ASCII,
 )
@@ -36,14 +42,19 @@ SENSITIVE = {
     "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "bearer": 0.9, "auth": 0.6, "key": 0.5,
     "private": 0.5, "access": 0.3, "signature": 0.4, "session": 0.4,
 }
+#: Parts of a name that say of a key that it is secret, unlike a sort key or a public key.
+KEY_USES = frozenset(
+    "api encryption decryption encrypt decrypt signing master account storage shared client ssh aes rsa hmac jwt cipher crypto".split()
+)
 LEAST_SCORE = 0.75
 LEAST_LENGTH = 6
 
 
 def name_score(name: str) -> float:
     """0 to 1: how likely a variable or setting of this name holds a secret."""
-    parts = [p.lower() for p in NAME_PART.findall(name)]
-    return min(1.0, sum(SENSITIVE.get(p, 0.0) for p in set(parts)))
+    parts = {p.lower() for p in NAME_PART.findall(name)}
+    secret_key = 0.4 if "key" in parts and "public" not in parts and parts & KEY_USES else 0.0
+    return min(1.0, secret_key + sum(SENSITIVE.get(p, 0.0) for p in parts))
 
 
 def looks_random(value: str) -> bool:
