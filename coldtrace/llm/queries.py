@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrace.llm import (
+    dataset_manifest,
     decontamination,
     licences,
     neighbours,
@@ -14,8 +15,11 @@ from coldtrace.llm import (
     repeated_lines,
     secrets,
     simhash,
+    streaming_bpe,
     toxicity,
+    vector_codes,
 )
+from coldtrace.session import write_once
 from coldtrace.sources.tables import read_table
 
 
@@ -95,3 +99,43 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def tokens_and_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every whole document, with digests of its token ids and of the text that they decode to."""
+    path = packing.tokenizer_file("byte_bpe_50k.json")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    tokens = streaming_bpe.decode_column(streaming_bpe.encode_column(docs, path), path)
+    return tokens.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four codebook indexes, with its error and the summed error of its label."""
+    rows = vector_codes.integer_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    codebooks = vector_codes.fit_codebooks(rows)
+    coded = write_once(vector_codes.with_codes(rows, codebooks).select("vec_id", "label", "code", "error"), "codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
+    entries = ",".join(map(str, codebooks.ravel().tolist()))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.sha2(F.lit(entries), 256).alias("codebooks_sha256"),
+    )
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the manifest, tried on a copy of which half the texts lost their line ends."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    copy = {"copied_leaf": dataset_manifest.row_digest([*columns[:-1], text])}
+    proven = dataset_manifest.manifest(read_table(spark, folder, "documents"), columns, carry=copy)
+    siblings = F.transform("proof", lambda level: F.concat(level["before"], level["after"]))
+    folded = proven.withColumn("folded_root", dataset_manifest.fold("copied_leaf"))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
