@@ -34,10 +34,10 @@ RUNS = [regex.compile(p) for p in (r"\p{L}+", r"\p{N}+", r"[^\s\p{L}\p{N}]+", r"
 WORD_LOOKAHEAD = 2
 PIECE_CHARS = 1 << 16
 #: Characters that are read before their new words are encoded together.
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 19
 #: A longer word is encoded by itself, while it is read if it goes on.
 LONG_WORD = 1 << 8
-MAX_KNOWN_WORDS = 1 << 19
+MAX_KNOWN_WORDS = 1 << 18
 #: Type code of 32-bit token ids.
 ID_CODE = "i"
 ID_BYTES = 4
