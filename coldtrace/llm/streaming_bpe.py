@@ -37,7 +37,7 @@ PIECE_CHARS = 1 << 16
 GROUP_CHARS = 1 << 19
 #: A longer word is encoded by itself, while it is read if it goes on.
 LONG_WORD = 1 << 8
-MAX_KNOWN_WORDS = 1 << 18
+MAX_KNOWN_WORDS = 3 << 17
 #: Type code of 32-bit token ids.
 ID_CODE = "i"
 ID_BYTES = 4
