@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.operators import episodes
+from coldtrace.operators import episodes, excursions
 from coldtrace.operators.quality import any_missing
 from coldtrace.operators.rolling import flatline_std
 from coldtrace.operators.series import DEFAULT_SPEC, core_rows, number_rows, with_frames
@@ -58,3 +58,13 @@ def sensor_daily_health(spark: SparkSession, folder: str) -> DataFrame:
         F.min(TS).alias("first_ts"),
         F.max(TS).alias("last_ts"),
     )
+
+
+def excursion_cross_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period out of range with the number of neighbours that reported and that confirm it."""
+    checked = excursions.cross_check(
+        series(spark, folder), tables.sensors(spark, folder), tables.channel_limits(spark, folder)
+    )
+    return checked.select(
+        KEY, "channel", "first_reading_id", "start_ts", "end_ts", "n_points", "n_reporting", "n_confirming"
+    )

@@ -1,7 +1,7 @@
 """DuckDB statements of what the episode and daily-health jobs return."""
 
 from coldtrace.plans.evaluation_sql import runs_sql
-from coldtrace.plans.sql_common import CHANNEL_NAMES, LIMITS_CTES, SERIES_CTE
+from coldtrace.plans.sql_common import CHANNEL_NAMES, LIMITS_CTES, LONG_CTE, SERIES_CTE, effective_limit_columns
 
 STUCK_SENSOR_EPISODES_SQL = f"""
 WITH {SERIES_CTE},
@@ -56,3 +56,32 @@ SELECT DISTINCT ON (reading_id) reading_id, sensor_id, facility, ts,
   received_at
 FROM readings
 """
+
+EXCURSION_CROSS_CHECK_SQL = f"""
+WITH {SERIES_CTE}, {LONG_CTE}, {LIMITS_CTES},
+ranged AS (
+  SELECT l.*, s.facility, s.zone,
+    {effective_limit_columns("l")}
+  FROM long l JOIN sensors s USING (sensor_id)
+  LEFT JOIN own_limits o ON o.sensor_id = l.sensor_id AND o.channel = l.channel
+  LEFT JOIN default_limits d ON d.channel = l.channel
+),
+judged AS (
+  SELECT *, coalesce(value < low, false) OR coalesce(value > high, false) AS out FROM ranged
+),
+runs AS (
+  SELECT *, pos - row_number() OVER (PARTITION BY sensor_id, channel ORDER BY pos) AS run FROM judged WHERE out
+),
+found AS (
+  SELECT sensor_id, channel, facility, zone, arg_min(reading_id, pos) AS first_reading_id,
+    min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_points
+  FROM runs GROUP BY sensor_id, channel, facility, zone, run
+)
+SELECT f.sensor_id, f.channel, f.first_reading_id, f.start_ts, f.end_ts, f.n_points,
+  count(DISTINCT j.sensor_id) AS n_reporting,
+  count(DISTINCT CASE WHEN j.out THEN j.sensor_id END) AS n_confirming
+FROM found f LEFT JOIN judged j
+  ON j.facility = f.facility AND j.zone = f.zone AND j.channel = f.channel AND j.sensor_id <> f.sensor_id
+  AND j.value IS NOT NULL AND j.ts BETWEEN f.start_ts - INTERVAL 15 MINUTE AND f.end_ts + INTERVAL 15 MINUTE
+GROUP BY ALL
+"""
