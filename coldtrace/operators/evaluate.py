@@ -262,3 +262,30 @@ def catches_by_detector_and_type(exploded: DataFrame, detectors: Sequence[str])
 def per_sensor_metrics(eval_df: DataFrame, key: str = KEY) -> DataFrame:
     cells = confusion_cells(eval_df, by=[key])
     return cells.select(key, "tp", "fp", "fn", "tn", *metric_columns(F.col("tp"), F.col("fp"), F.col("fn")))
+
+
+def contamination_sweep(eval_df: DataFrame, thresholds: dict[int, float | None]) -> DataFrame:
+    """Confusion cells and metrics if the forest flags every ``raw_score`` below each threshold.
+
+    ``thresholds`` maps a share in percent to its score and rises with it, so a row's flags follow from how many
+    thresholds it is below. All settings come from one count by that number. Level ``forest`` is the flag
+    alone, ``ensemble`` also counts rows that ``predicted_anomaly`` names.
+    """
+    below = sum(F.coalesce((F.col("raw_score") < F.lit(t).cast("double")).cast("int"), F.lit(0)) for t in thresholds.values())
+    counts = eval_df.groupBy("is_anomaly", "predicted_anomaly", below.alias("_below")).agg(F.count(F.lit(1)).alias("_n"))
+    settings = []
+    for place, percent in enumerate(thresholds):
+        forest = F.col("_below") >= len(thresholds) - place
+        for level, fired in (("forest", forest), ("ensemble", forest | (F.col("predicted_anomaly") == 1))):
+            settings.append(F.struct(F.lit(percent).alias("contamination_pct"), F.lit(level).alias("level"), fired.alias("_fired")))
+    rows = counts.select("is_anomaly", "_n", F.inline(F.array(*settings)))
+    actual, fired, n = F.col("is_anomaly") == 1, F.col("_fired"), F.col("_n")
+
+    def total(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, n).otherwise(0)).alias(name)
+
+    cells = rows.groupBy("contamination_pct", "level").agg(
+        F.sum(n).alias("n_rows"), total(actual, "n_anomalies"), total(actual & fired, "tp"),
+        total(~actual & fired, "fp"), total(actual & ~fired, "fn"), total(~actual & ~fired, "tn"),
+    )
+    return cells.select("*", *metric_columns(F.col("tp"), F.col("fp"), F.col("fn")))

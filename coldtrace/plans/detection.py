@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldtrace.functions.columns import as_flag
+from coldtrace.functions.quantiles import exact_quantiles
 from coldtrace.operators import ensemble, features, forest
-from coldtrace.operators.series import POS
+from coldtrace.operators.series import DEFAULT_SPEC, SeriesSpec
 from coldtrace.plans.common import series
-from coldtrace.schema import CHANNELS, KEY, ROW_ID, TS
-from coldtrace.session import materialize
+from coldtrace.schema import FEATURES, KEY, ROW_ID, TS
+from coldtrace.session import materialize, write_once
 from coldtrace.sources import tables
 
 
@@ -53,30 +55,35 @@ def isolation_forest_flag(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(ROW_ID, KEY, TS, "score", "flag_isolation_forest")
 
 
-def detection(spark: SparkSession, readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Statistical rows plus the forest's score and flag, combined over all 14 detectors.
+def scored_rows(
+    spark: SparkSession, readings: DataFrame, keep: tuple[str, ...] = (), spec: SeriesSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The statistical ensemble's rows with the forest's ``raw_score``, null where a feature is missing.
 
-    Exact repeats of a reading have identical features and so identical scores; scores are
-    reduced to one row per reading id before the join, which keeps the row count.
+    The forest is fitted on these rows and scores them in place, so nothing is joined per reading.
     """
-    stat = ensemble.statistical_detection(readings, keep=keep)
-    scaled = materialize(features.standard_scale(features.impute_median(_series_of(readings))))
-    _, scored = forest.isolation_forest_scores(spark, scaled)
-    per_reading = scored.groupBy(ROW_ID).agg(
-        F.first("score").alias("isolation_forest_score"),
-        F.first("flag_isolation_forest").alias("flag_isolation_forest"),
-    )
-    joined = stat.join(per_reading, ROW_ID, "left").withColumn(
-        "flag_isolation_forest", F.coalesce(F.col("flag_isolation_forest"), F.lit(0))
-    )
+    rows = write_once(ensemble.statistical_detection(readings, spec, keep=keep), "statistical-rows")
+    scaling = materialize(features.scaling_table(rows))
+    nodes = forest.fit_isolation_forest(forest.training_rows(features.apply_scaling(rows, scaling)))
+    score = forest.raw_score_of(spark, nodes, [features.scaled_value(f) for f in FEATURES])
+    scored = rows.join(scaling, KEY).withColumn("raw_score", score)
+    return write_once(scored.select(*rows.columns, "raw_score"), "scored-rows")
+
+
+def detection(
+    spark: SparkSession,
+    readings: DataFrame,
+    keep: tuple[str, ...] = (),
+    spec: SeriesSpec = DEFAULT_SPEC,
+    contamination: float = 0.05,
+) -> DataFrame:
+    """Statistical rows plus the forest's score and flag, combined over all 14 detectors."""
+    rows = scored_rows(spark, readings, keep, spec)
+    offset = exact_quantiles(rows, [], "raw_score", {"offset": contamination}).first()["offset"]
+    scored = rows.withColumn("isolation_forest_score", F.col("raw_score") - F.lit(offset).cast("double"))
+    flagged = scored.withColumn("flag_isolation_forest", as_flag(F.col("isolation_forest_score") < 0)).drop("raw_score")
     predicted, explained = ensemble.combine_flags(ensemble.ALL_DETECTORS)
-    return joined.withColumn("predicted_anomaly", predicted).withColumn("flagged_by", explained)
-
-
-def _series_of(readings: DataFrame) -> DataFrame:
-    from coldtrace.operators.series import series_rows
-
-    return series_rows(readings)
+    return flagged.withColumn("predicted_anomaly", predicted).withColumn("flagged_by", explained)
 
 
 def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +113,6 @@ def fit_forest_model(spark: SparkSession, readings: DataFrame, contamination: fl
     The scaling table is bounded by the number of sensors and the node table by the forest
     size; the offset is one number.
     """
-    from coldtrace.functions.quantiles import exact_quantiles
     from coldtrace.operators.series import series_rows
 
     series_ = series_rows(readings)

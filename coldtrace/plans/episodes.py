@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.operators import episodes, excursions
+from coldtrace.operators import episodes, excursions, wear
 from coldtrace.operators.quality import any_missing
 from coldtrace.operators.rolling import flatline_std
 from coldtrace.operators.series import DEFAULT_SPEC, core_rows, number_rows, with_frames
@@ -68,3 +68,8 @@ def excursion_cross_check(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select(
         KEY, "channel", "first_reading_id", "start_ts", "end_ts", "n_points", "n_reporting", "n_confirming"
     )
+
+
+def bearing_wear_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logger, how fast compressor vibration creeps up and when it reaches its limit."""
+    return wear.limit_forecast(series(spark, folder), tables.channel_limits(spark, folder))

@@ -85,3 +85,25 @@ FROM found f LEFT JOIN judged j
   AND j.value IS NOT NULL AND j.ts BETWEEN f.start_ts - INTERVAL 15 MINUTE AND f.end_ts + INTERVAL 15 MINUTE
 GROUP BY ALL
 """
+
+BEARING_WEAR_FORECAST_SQL = f"""
+WITH {SERIES_CTE}, {LIMITS_CTES},
+levels AS (
+  SELECT sensor_id, ts::DATE - DATE '2026-01-01' AS day, median(compressor_vibration_mms) AS level
+  FROM series WHERE compressor_vibration_mms IS NOT NULL GROUP BY ALL
+),
+fits AS (
+  SELECT sensor_id, count(*) AS n_days, CASE WHEN count(*) > 1 THEN regr_slope(level, day) END AS slope_per_day,
+    avg(level) AS mean, max(day) - avg(day) AS since_middle
+  FROM levels GROUP BY sensor_id
+),
+bounded AS (
+  SELECT f.*, mean + slope_per_day * since_middle AS level_now, {effective_limit_columns("f")}
+  FROM fits f
+  LEFT JOIN own_limits o ON o.sensor_id = f.sensor_id AND o.channel = 'compressor_vibration_mms'
+  LEFT JOIN default_limits d ON d.channel = 'compressor_vibration_mms'
+)
+SELECT sensor_id, n_days, level_now, slope_per_day, high,
+  CASE WHEN level_now >= high THEN 0 WHEN slope_per_day > 1e-9 THEN (high - level_now) / slope_per_day END AS days_to_limit
+FROM bounded
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldtrace.functions.quantiles import exact_quantiles
 from coldtrace.operators import ensemble, episodes, evaluate, quality
+from coldtrace.plans import detection
 from coldtrace.schema import CHANNELS, KEY, ROW_ID, TS
 from coldtrace.sources import tables
 
@@ -129,3 +131,15 @@ RESULT_COLUMNS = [KEY, TS, *CHANNELS, "predicted_anomaly", "flagged_by", "is_ano
 def statistical_results(spark: SparkSession, folder: str) -> DataFrame:
     """Per evaluated reading: keys, time, channels, decision, explanation and label."""
     return evaluated(spark, folder).select(*RESULT_COLUMNS)
+
+
+SWEPT_PERCENTAGES = (1, 2, 5, 10, 20)
+
+
+def contamination_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """What the forest and the whole ensemble catch at several contamination settings."""
+    scored = detection.scored_rows(spark, tables.readings(spark, folder))
+    shares = {f"p{p}": p / 100 for p in SWEPT_PERCENTAGES}
+    found = exact_quantiles(scored, [], "raw_score", shares).first()
+    judged = evaluate.attach_labels(scored, quality.first_label(tables.reading_labels(spark, folder)))
+    return evaluate.contamination_sweep(judged, {p: found[f"p{p}"] for p in SWEPT_PERCENTAGES})
