@@ -42,12 +42,13 @@ def test_positions_are_dense_per_series(spark):
 
 def test_statistical_flags_do_not_depend_on_chunk_size(spark):
     df = frame(spark, noisy_rows())
-    cols = ["reading_id", "sensor_id", "ts", "predicted_anomaly", "flagged_by"]
+    flags = [f"flag_{d}" for d in ensemble.STATISTICAL_DETECTORS]
+    cols = ["reading_id", "sensor_id", "ts", "predicted_anomaly", "flagged_by", *flags]
     small = ensemble.statistical_detection(df, TINY)
     big = ensemble.statistical_detection(df)
     keys = ["reading_id", "_pos"]
-    a = small.select(*cols, "_pos", "slope_pressure", "z_temperature_c").orderBy(*keys).collect()
-    b = big.select(*cols, "_pos", "slope_pressure", "z_temperature_c").orderBy(*keys).collect()
+    a = small.select(*cols, "_pos", "slope_pressure").orderBy(*keys).collect()
+    b = big.select(*cols, "_pos", "slope_pressure").orderBy(*keys).collect()
     assert len(a) == len(b) == 182
     for x, y in zip(a, b):
         for u, v in zip(x, y):
