@@ -29,6 +29,10 @@ PASSAGE_WORDS = 50
 #: Passages searched at once; bounds the latent model that tasks receive.
 BLOCK_PASSAGES = 2000
 ANSWER_WORDS = 5
+#: A passage's words count if they lie within this many times its length.
+SPREAD = 1.25
+#: Shorter benchmark texts, such as a lone answer, also occur by chance and are no evidence of a leak.
+LEAST_WORDS = 8
 
 
 def words_of(text: str | None) -> list[str]:
@@ -39,7 +43,7 @@ def benchmark_passages(benchmark: DataFrame) -> DataFrame:
     """(passage, item_id, words, last): every benchmark text in passages of nearly equal length.
 
     Each passage overlaps the next by half, so that an excerpt across a cut holds a passage too.
-    ``last`` marks the passage that ends its text.
+    ``last`` marks the passage that ends its text. Texts under ``LEAST_WORDS`` words have none.
     """
 
     @F.pandas_udf("array<struct<words:array<string>,last:boolean>>")
@@ -47,7 +51,7 @@ def benchmark_passages(benchmark: DataFrame) -> DataFrame:
         out = []
         for text in texts:
             words = words_of(text)
-            n = -(-len(words) // PASSAGE_WORDS)
+            n = -(-len(words) // PASSAGE_WORDS) if len(words) >= LEAST_WORDS else 0
             parts = np.array_split(np.array(words, dtype=object), n) if n else []
             halves = [list(half) for part in parts for half in np.array_split(part, 2)]
             ends = range(1, len(halves))
@@ -104,10 +108,10 @@ def latent_terms(passages: DataFrame, idf: dict[str, float], rank: int, seed: in
             yield pd.DataFrame({"term": used, "row": list(total[used])})
 
     parts = passages.select("words").mapInPandas(products, "term int, row array<double>")
-    cells = parts.select("term", F.posexplode("row").alias("column", "value"))
-    sums = cells.groupBy("term", "column").agg(F.sum("value").alias("value")).toPandas()
+    # One row per term reaches the driver, as Arrow columns.
+    sums = parts.groupBy("term").agg(*[F.sum(F.col("row")[i]).alias(f"c{i}") for i in range(width)]).toArrow()
     product = np.zeros((len(terms), width))
-    product[sums["term"], sums["column"]] = sums["value"]
+    product[sums["term"].to_numpy()] = np.column_stack([sums[f"c{i}"].to_numpy() for i in range(width)])
     random = test_matrix()
     shift = 1e-9 * np.linalg.norm(product) + 1e-12
     product += shift * random
@@ -132,6 +136,21 @@ def common_subsequence(a: list[str], b: list[str]) -> int:
     return len(a) - row.bit_count()
 
 
+def closest_share(wanted: list[str], region: list[str], least: float, ends: set[str]) -> float:
+    """Largest share of ``wanted`` found in order within a stretch of ``region`` little longer than it, or 0.
+
+    The stretch must also hold half of ``ends``. A longer region holds common words in any order.
+    """
+    if common_subsequence(wanted, region) < least * len(wanted):
+        return 0.0
+    size, best = int(SPREAD * len(wanted)), 0
+    for start in range(max(1, len(region) - size + 1)):
+        stretch = region[start : start + size]
+        if 2 * len(ends.intersection(stretch)) >= len(ends):
+            best = max(best, common_subsequence(wanted, stretch))
+    return best / len(wanted) if best >= least * len(wanted) else 0.0
+
+
 class RarePlaces:
     """Tells which passages can be near a place of a text, from their rarest words alone.
 
@@ -171,7 +190,7 @@ def block_leaks(
     least_cosine: float,
     least_share: float,
 ) -> DataFrame:
-    """Leaks of one block of passages; see ``benchmark_leaks``."""
+    """Leaks of one block of passages in ``docs`` (key, text); see ``benchmark_leaks``."""
     items = [(int(i), list(w), last) for i, w, last in zip(passages["item_id"], passages["words"], passages["last"].tolist())]
     rank = len(next(iter(latent.values())))
     zero = np.zeros(rank, np.float32)
@@ -216,52 +235,63 @@ def block_leaks(
                     continue
                 start = max(0, first_word - len(wanted))
                 region = words[start : first_word + PASSAGE_WORDS + len(wanted)]
-                share = common_subsequence(wanted, region) / len(wanted)
-                answer = set(wanted[-ANSWER_WORDS:]) if last_of_text else set()
-                if share >= least_share and 2 * len(answer.intersection(region)) >= len(answer):
+                share = closest_share(wanted, region, least_share, set(wanted[-ANSWER_WORDS:]) if last_of_text else set())
+                if share:
                     yield item_id, start, share
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for key, text in zip(batch["key"], batch["text"]):
                 best: dict[int, tuple[float, int]] = {}
                 for item, start, share in leaks_of(words_of(text)):
                     best[item] = max(best.get(item, (0.0, 0)), (share, -start))
-                found += [(doc_id, item, -start, share) for item, (share, start) in best.items()]
-            yield pd.DataFrame(found, columns=["doc_id", "item_id", "near_word", "share"])
+                found += [(key, item, -start, share) for item, (share, start) in best.items()]
+            yield pd.DataFrame(found, columns=["key", "item_id", "near_word", "share"])
 
-    ids = docs.filter("doc_id is not null").select("doc_id", "text")
-    return ids.mapInPandas(search, "doc_id long, item_id long, near_word long, share double")
+    return docs.mapInPandas(search, "key string, item_id long, near_word long, share double")
 
 
-def benchmark_leaks(
+def leaks_by_key(
     docs: DataFrame, benchmark: DataFrame, rank: int = 128, least_cosine: float = 0.5, least_share: float = 0.8
 ) -> DataFrame:
-    """(doc_id, item_id, near_word, share) for every document that holds a benchmark passage.
+    """(key, item_id, near_word, share) for every row of ``docs`` (key, text) that holds a benchmark passage.
 
-    ``share`` is the part of the passage's words found in order, ``near_word`` a word position
-    shortly before it. The benchmark is searched in blocks of bounded size, each against every
-    whole document. Null and empty texts leak nothing, rows without an id are left out, repeated
-    rows give repeated leaks, and an empty benchmark gives an empty result.
+    All passages share one latent space, which grows with the benchmark's vocabulary, not with the corpus.
+    They are compared in blocks of bounded size, each against every whole text.
     """
     passages = benchmark_passages(benchmark.filter("item_id is not null"))
+    n_passages = passages.count()
+    if not n_passages:
+        return docs.limit(0).selectExpr("key", "0L as item_id", "0L as near_word", "0D as share")
+    terms = frozenset(passages.select(F.explode("words").alias("term")).distinct().toArrow()["term"].to_pylist())
+    n_docs, counts = document_counts(docs, terms)
+    idf = {t: float(np.log((n_docs + 1) / (counts.get(t, 0) + 1)) + 0.1) for t in terms}
+    latent = latent_terms(passages, idf, rank)
     blocks = []
-    order = passages.orderBy("passage")
-    for lo in range(0, passages.count(), BLOCK_PASSAGES):
-        block = order.offset(lo).limit(BLOCK_PASSAGES)
-        own = block.toPandas()
-        terms = frozenset(w for words in own["words"] for w in words)
-        n_docs, counts = document_counts(docs, terms)
-        idf = {t: float(np.log((n_docs + 1) / (counts.get(t, 0) + 1)) + 0.1) for t in terms}
-        blocks.append(block_leaks(docs, own, latent_terms(block, idf, rank), idf, least_cosine, least_share))
-    if not blocks:
-        return docs.select(F.lit(0).cast("long").alias("doc_id")).limit(0).selectExpr(
-            "doc_id", "doc_id as item_id", "doc_id as near_word", "double(doc_id) as share"
-        )
+    for lo in range(0, n_passages, BLOCK_PASSAGES):
+        own = passages.orderBy("passage").offset(lo).limit(BLOCK_PASSAGES).toPandas()
+        used = sorted({w for words in own["words"] for w in words})
+        own_latent, own_idf = {w: latent[w] for w in used}, {w: idf[w] for w in used}
+        blocks.append(block_leaks(docs, own, own_latent, own_idf, least_cosine, least_share))
     return reduce(DataFrame.unionByName, blocks)
 
 
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, **limits: float) -> DataFrame:
+    """(doc_id, item_id, near_word, share) for every document that holds a benchmark passage.
+
+    ``share`` is the part of the passage's words found in order, ``near_word`` a word position
+    shortly before it. Null and empty texts leak nothing, repeated rows give repeated leaks, rows
+    without an id give leaks without one, and an empty benchmark or corpus gives an empty result. Benchmark
+    texts under ``LEAST_WORDS`` words are not searched for; join them with their question first.
+    """
+    keyed = docs.select(F.col("doc_id").cast("string").alias("key"), "text")
+    found = leaks_by_key(keyed, benchmark, **limits)
+    return found.select(F.col("key").cast("long").alias("doc_id"), "item_id", "near_word", "share")
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; rows without an id stay."""
-    return docs.join(benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without the rows whose text holds a benchmark passage, whether or not they have an id."""
+    digest = F.sha2("text", 256)
+    leaks = leaks_by_key(docs.select(digest.alias("key"), "text"), benchmark).select("key").distinct()
+    return docs.join(leaks, digest == leaks["key"], "left_anti")

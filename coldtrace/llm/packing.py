@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from coldtrace.llm.worker_state import kept_in_worker
+
 END_OF_DOCUMENT = 1
 ID_BYTES = 4
 #: Pieces wait in a pool until it holds this many tokens, which bounds a task's memory.
@@ -115,7 +117,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = kept_in_worker(("word encoder", tokenizer_path), lambda: WordEncoder(tokenizer_path))
         task = TaskContext.get().partitionId() << 40
         held: dict[int, tuple[int | None, bytes]] = {}
         pool: list[tuple[int, int, int]] = []
