@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldtrace.functions.quantiles import exact_quantiles
 from coldtrace.operators.evaluate import split_types
 from coldtrace.operators.limits import with_effective_limits
+from coldtrace.operators.quality import first_label
 from coldtrace.operators.series import (
     DEFAULT_SPEC,
     POS,
@@ -20,6 +22,7 @@ from coldtrace.operators.series import (
     with_frames,
 )
 from coldtrace.schema import KEY, ROW_ID, TS
+from coldtrace.session import write_once
 
 
 def episodes(
@@ -54,6 +57,21 @@ def episodes(
     ).drop("_run")
 
 
+def consecutive_runs(
+    rows: DataFrame, by: str, aggs: list[Column] | None = None, spec: SeriesSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """One row per sensor, value of ``by`` and run of consecutive series positions that ``rows`` hold for it.
+
+    ``rows`` carry ``_pos`` and may hold a series row several times, once for each value.
+    """
+    others = [c for c in rows.columns if c not in (spec.key, by)]
+    keyed = rows.select(F.struct(spec.key, by).alias("_series"), *others)
+    own = SeriesSpec(key="_series", chunk_rows=spec.chunk_rows)
+    follows = lambda w: F.coalesce(F.lag(POS).over(w) == F.col(POS) - 1, F.lit(False))
+    runs = episodes(keyed, lambda w: F.lit(True), lambda w: ~follows(w), aggs, own)
+    return runs.select("_series.*", *[c for c in runs.columns if c != "_series"])
+
+
 def anomaly_intervals(detected: DataFrame, flag: str = "predicted_anomaly", spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Runs of consecutive rows with ``flag`` set (the shaded regions of a detection plot)."""
     return episodes(detected, lambda w: F.col(flag) == 1, spec=spec)
@@ -115,3 +133,28 @@ def labelled_episode_recall(eval_rows: DataFrame, spec: SeriesSpec = DEFAULT_SPE
         spec=spec,
     )
     return runs.withColumn("caught", (F.col("caught_points") > 0).cast("int"))
+
+
+def delays_by_type(detected: DataFrame, labels: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per anomaly type: its episodes, how many were caught, and how long the first alert took.
+
+    The first label per sensor and time counts. Rows whose truth is unknown are left out before
+    episodes are formed: those without a label or a verdict, and anomalies without a type.
+    """
+    unknown = F.coalesce("is_anomaly", F.lit(-1)).alias("is_anomaly")
+    first = first_label(labels.select(KEY, TS, "label_id", unknown, "anomaly_type"))
+    known = first.filter("is_anomaly = 0 or is_anomaly = 1 and anomaly_type is not null")
+    judged = detected.select(ROW_ID, KEY, TS, "predicted_anomaly").join(known.drop("label_id"), [KEY, TS])
+    numbered = number_rows(judged, spec).filter("is_anomaly = 1")
+    types = F.explode(F.array_distinct(split_types(F.col("anomaly_type")))).alias("single_type")
+    alert = F.min(F.when(F.col("predicted_anomaly") == 1, F.col(TS))).alias("alert_ts")
+    runs = consecutive_runs(numbered.select(ROW_ID, KEY, TS, POS, "predicted_anomaly", types), "single_type", [alert], spec)
+    delay = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("alert_ts")) / 60e6
+    delays = write_once(runs.select("single_type", delay.alias("delay")), "delays")
+    counts = delays.groupBy("single_type").agg(
+        F.count("*").alias("n_episodes"), F.count("delay").alias("n_caught"), F.max("delay").alias("max_delay_min")
+    )
+    medians = exact_quantiles(delays, ["single_type"], "delay", {"median_delay_min": 0.5}).drop("n_values")
+    return counts.join(medians, "single_type", "left").select(
+        "single_type", "n_episodes", "n_caught", "median_delay_min", "max_delay_min"
+    )

@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldtrace.operators.episodes import episodes
+from coldtrace.operators.episodes import consecutive_runs
 from coldtrace.operators.limits import with_effective_limits
 from coldtrace.operators.series import POS, SeriesSpec, number_rows
 from coldtrace.schema import CHANNELS, KEY, ROW_ID, TS
@@ -40,11 +40,7 @@ def excursions(flagged: DataFrame, channels: Sequence[str] = CHANNELS, spec: Ser
     """One row per maximal run of consecutive series rows that are out of range in one channel."""
     hit = F.filter(F.array(*[F.when(F.col(f"_out_{c}"), F.lit(c)) for c in channels]), lambda c: c.isNotNull())
     rows = number_rows(flagged, spec).select(KEY, ROW_ID, TS, POS, F.explode(hit).alias("channel"))
-    rows = rows.select(F.struct(KEY, "channel").alias("series"), ROW_ID, TS, POS)
-    by_channel = SeriesSpec(key="series", chunk_rows=spec.chunk_rows)
-    follows = lambda w: F.coalesce(F.lag(POS).over(w) == F.col(POS) - 1, F.lit(False))
-    runs = episodes(rows, lambda w: F.lit(True), lambda w: ~follows(w), spec=by_channel)
-    return runs.select("series.*", "first_reading_id", "start_ts", "end_ts", "n_points")
+    return consecutive_runs(rows, "channel", spec=spec)
 
 
 def stretches(flagged: DataFrame, longest_gap: timedelta, channels: Sequence[str] = CHANNELS) -> DataFrame:

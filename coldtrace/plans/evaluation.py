@@ -143,3 +143,9 @@ def contamination_sweep(spark: SparkSession, folder: str) -> DataFrame:
     found = exact_quantiles(scored, [], "raw_score", shares).first()
     judged = evaluate.attach_labels(scored, quality.first_label(tables.reading_labels(spark, folder)))
     return evaluate.contamination_sweep(judged, {p: found[f"p{p}"] for p in SWEPT_PERCENTAGES})
+
+
+def detection_delay_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each kind of anomaly goes on before the spike-aware ensemble's first alert."""
+    detected = ensemble.spike_aware_detection(tables.readings(spark, folder))
+    return episodes.delays_by_type(detected, tables.reading_labels(spark, folder))
