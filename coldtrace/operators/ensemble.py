@@ -124,7 +124,11 @@ def spike_aware_detection(readings: DataFrame, n_mad: float = 3.0, spec: SeriesS
     A value inside its own short frame can't get far from the frame's mean. Here each channel
     value is scored against the median and MAD of its whole series instead.
     """
-    rows = statistical_detection(readings, spec)
+    return with_spike_flags(statistical_detection(readings, spec), n_mad)
+
+
+def with_spike_flags(rows: DataFrame, n_mad: float = 3.0) -> DataFrame:
+    """Rows of ``statistical_detection`` with their channel flags and decision as in ``spike_aware_detection``."""
     stats = median_mad(rows).groupBy(KEY).pivot("channel", list(CHANNELS))
     wide = stats.agg(F.first("median").alias("median"), F.first("mad").alias("mad"))
     flags = {

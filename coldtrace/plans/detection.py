@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coldtrace.functions.columns import as_flag
 from coldtrace.functions.quantiles import exact_quantiles
-from coldtrace.operators import ensemble, features, forest
+from coldtrace.operators import approaches, backtest, ensemble, features, forest, lof
 from coldtrace.operators.series import DEFAULT_SPEC, SeriesSpec
 from coldtrace.plans.common import series
 from coldtrace.schema import FEATURES, KEY, ROW_ID, TS
@@ -28,6 +28,11 @@ def spike_aware_flags(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.select(ROW_ID, KEY, TS, *flags, "predicted_anomaly", "flagged_by")
 
 
+def nightly_detection_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What a nightly run would have said about each reading when it arrived, and what hindsight says."""
+    return backtest.nightly_backtest(tables.readings(spark, folder))
+
+
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     return features.impute_median(series(spark, folder))
 
@@ -86,6 +91,32 @@ def detection(
     return flagged.withColumn("predicted_anomaly", predicted).withColumn("flagged_by", explained)
 
 
+APPROACH_DETECTORS = [*ensemble.ALL_DETECTORS, "out_of_range", "jump", "contextual", "local_outlier_factor"]
+
+
+def all_approaches(spark: SparkSession, readings: DataFrame, limits: DataFrame, contamination: float = 0.05) -> DataFrame:
+    """Every series row with one flag for each of ``APPROACH_DETECTORS``.
+
+    The forest and the outlier factor each flag the most unusual ``contamination`` of the rows.
+    """
+    scored = scored_rows(spark, readings)
+    lowest = exact_quantiles(scored, [], "raw_score", {"limit": contamination}).first()["limit"]
+    rows = approaches.with_jump_flag(ensemble.with_spike_flags(scored))
+    rows = approaches.with_range_flag(approaches.with_context_flag(rows), limits)
+    scaled = features.apply_scaling(scored, materialize(features.scaling_table(scored)))
+    factors = lof.local_outlier_factor(forest.training_rows(scaled))
+    # Copies of a reading lie at one point and share its factor.
+    factors = write_once(factors.select(ROW_ID, "lof"), "outlier-factors")
+    highest = exact_quantiles(factors, [], "lof", {"limit": 1 - contamination}).first()["limit"]
+    rows = rows.join(factors.groupBy(ROW_ID).agg(F.max("lof").alias("lof")), ROW_ID, "left")
+    return rows.withColumns(
+        {
+            "flag_isolation_forest": as_flag(F.col("raw_score") < F.lit(lowest).cast("double")),
+            "flag_local_outlier_factor": as_flag(F.col("lof") > F.lit(highest).cast("double")),
+        }
+    )
+
+
 def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Per reading: all 14 flags, the forest score, predicted_anomaly and flagged_by; no labels."""
     out = detection(spark, tables.readings(spark, folder))
@@ -102,8 +133,6 @@ def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def local_outlier_factor(spark: SparkSession, folder: str) -> DataFrame:
     """LOF with 20 neighbours on the scaled features, within each sensor and calendar day."""
-    from coldtrace.operators import lof
-
     return lof.local_outlier_factor(forest.training_rows(_scaled(spark, folder)))
 
 
@@ -143,6 +172,4 @@ def slope_baselines(readings: DataFrame) -> DataFrame:
 
 def approximate_local_outlier_factor(spark: SparkSession, folder: str) -> DataFrame:
     """LOF as above with approximate neighbours for sensor-days larger than one search tile."""
-    from coldtrace.operators import lof
-
     return lof.approximate_local_outlier_factor(forest.training_rows(_scaled(spark, folder)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrace.functions.quantiles import exact_quantiles
-from coldtrace.operators import ensemble, episodes, evaluate, quality
+from coldtrace.operators import approaches, ensemble, episodes, evaluate, quality
 from coldtrace.plans import detection
 from coldtrace.schema import CHANNELS, KEY, ROW_ID, TS
 from coldtrace.sources import tables
@@ -149,3 +149,10 @@ def detection_delay_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """How long each kind of anomaly goes on before the spike-aware ensemble's first alert."""
     detected = ensemble.spike_aware_detection(tables.readings(spark, folder))
     return episodes.delays_by_type(detected, tables.reading_labels(spark, folder))
+
+
+def compare_approaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Which anomaly types rules, statistics and machine learning each catch, and at what precision."""
+    found = detection.all_approaches(spark, tables.readings(spark, folder), tables.channel_limits(spark, folder))
+    judged = evaluate.attach_labels(found, quality.first_label(tables.reading_labels(spark, folder)))
+    return approaches.compare_approaches(judged, detection.APPROACH_DETECTORS, tables.detector_families(spark, folder))
