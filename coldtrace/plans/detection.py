@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coldtrace.functions.columns import as_flag
 from coldtrace.functions.quantiles import exact_quantiles
-from coldtrace.operators import approaches, backtest, ensemble, features, forest, lof
+from coldtrace.operators import approaches, backtest, ensemble, features, forest, lof, reasons
 from coldtrace.operators.series import DEFAULT_SPEC, SeriesSpec
 from coldtrace.plans.common import series
 from coldtrace.schema import FEATURES, KEY, ROW_ID, TS
@@ -60,6 +60,12 @@ def isolation_forest_flag(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(ROW_ID, KEY, TS, "score", "flag_isolation_forest")
 
 
+def forest_alert_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Which features make each reading that the forest flags unusual, strongest first."""
+    nodes, scored = forest.isolation_forest_scores(spark, _scaled(spark, folder))
+    return reasons.alert_reasons(spark, nodes, scored)
+
+
 def scored_rows(
     spark: SparkSession, readings: DataFrame, keep: tuple[str, ...] = (), spec: SeriesSpec = DEFAULT_SPEC
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrace.operators import episodes, excursions, wear
+from coldtrace.operators import episodes, excursions, exposure, similar_days, wear
+from coldtrace.operators.grid import resample_grid
 from coldtrace.operators.quality import any_missing
 from coldtrace.operators.rolling import flatline_std
 from coldtrace.operators.series import DEFAULT_SPEC, core_rows, number_rows, with_frames
@@ -73,3 +74,15 @@ def excursion_cross_check(spark: SparkSession, folder: str) -> DataFrame:
 def bearing_wear_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Per logger, how fast compressor vibration creeps up and when it reaches its limit."""
     return wear.limit_forecast(series(spark, folder), tables.channel_limits(spark, folder))
+
+
+def daily_temperature_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logger and day, how long and how far the air was warmer than allowed."""
+    return exposure.daily_exposure(
+        series(spark, folder), tables.sensors(spark, folder), tables.channel_limits(spark, folder)
+    )
+
+
+def unusual_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logger and day, the day that resembles it most and how far away that is."""
+    return similar_days.unusual_days(resample_grid(series(spark, folder)))
