@@ -24,15 +24,16 @@ def held_temperatures(series: DataFrame) -> DataFrame:
     """
     measured = series.filter(F.col(CHANNEL).isNotNull()).dropDuplicates([KEY, TS, ROW_ID])
     values = measured.groupBy(KEY, TS).agg(F.avg(CHANNEL).alias(CHANNEL))
-    last = measured.groupBy(KEY).agg(F.max(TS).alias("_last"))
+    # Joined by date as well, so that a busy logger's rows are not brought together.
+    last = measured.groupBy(KEY).agg(F.max(TS).alias("_last")).withColumn("_date", F.to_date("_last"))
     until = F.col(TS) + F.expr(LONGEST_HOLD)
     dates = F.array_distinct(F.array(F.to_date(TS), F.to_date(until)))
-    rows = values.join(last, KEY).withColumn("day", F.explode(dates))
+    rows = values.withColumn("_date", F.to_date(TS)).join(last, [KEY, "_date"], "left").withColumn("day", F.explode(dates))
     following = F.lead(TS).over(Window.partitionBy(KEY, "day").orderBy(TS))
     midnight = F.col("day").cast("timestamp_ntz")
     # A date's last temperature has no next one here but a later one elsewhere, unless it is the logger's last.
     end = F.least(following, until, midnight + F.expr("INTERVAL 1 DAY"))
-    held = rows.withColumn("end", end).filter(F.col(TS) < F.col("_last"))
+    held = rows.withColumn("end", end).filter(F.col("_last").isNull() | (F.col(TS) < F.col("_last")))
     return held.select(KEY, "day", F.greatest(TS, midnight).alias("start"), "end", CHANNEL).filter("end > start")
 
 
