@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from coldtrace.operators import exposure, forest, reasons, similar_days
+from coldtrace.operators.grid import resample_grid
 from coldtrace.operators.series import series_rows
 from coldtrace.schema import CHANNELS, FEATURES
 from helpers import BASE, frame, reading
@@ -89,3 +90,15 @@ def test_reasons_name_the_feature_that_is_far_off(spark):
     odd = got[got.reading_id == 7].sort_values("reason_rank")
     assert odd.feature.iloc[0] == "airflow_ms" and odd.contribution.iloc[0] > 0
     assert (odd.contribution[odd.scaled_value == 0] == 0).all() and odd.reason_rank.tolist() == list(range(1, 9))
+
+
+def test_grid_brings_empty_buckets_without_a_join(spark, capsys):
+    """Buckets of many loggers never gather in one place, as a broadcast side of a join would."""
+    rows = [reading(1, minute=3), reading(2, minute=50), reading(3, sensor="S2", minute=0)]
+    grid = resample_grid(series_rows(frame(spark, rows)))
+    found = {(r.sensor_id, (r.bucket_start - BASE).seconds // 60): (r.n_rows, r.temperature_c) for r in grid.collect()}
+    assert found == {
+        ("S1", 0): (1, -18.0), ("S1", 15): (0, None), ("S1", 30): (0, None), ("S1", 45): (1, -18.0), ("S2", 0): (1, -18.0)
+    }
+    similar_days.unusual_days(grid).explain()
+    assert "Join" not in capsys.readouterr().out
