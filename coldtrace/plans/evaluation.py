@@ -9,6 +9,7 @@ from coldtrace.functions.quantiles import exact_quantiles
 from coldtrace.operators import approaches, ensemble, episodes, evaluate, quality
 from coldtrace.plans import detection
 from coldtrace.schema import CHANNELS, KEY, ROW_ID, TS
+from coldtrace.session import write_once
 from coldtrace.sources import tables
 
 
@@ -65,20 +66,20 @@ def compare_detectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensemble_recall_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per anomaly type, what the frame-based and the spike-aware ensemble catch, and their false alarms."""
-    readings = tables.readings(spark, folder)
+    # Both ensembles share the frames, slopes and label matches of every row.
+    rows = ensemble.statistical_detection(tables.readings(spark, folder)).withColumn("present", F.col("predicted_anomaly"))
+    both = ensemble.with_spike_flags(rows).withColumnRenamed("predicted_anomaly", "spike_aware")
     labels = quality.first_label(tables.reading_labels(spark, folder))
-    ensembles = {
-        "present": ensemble.statistical_detection(readings),
-        "spike_aware": ensemble.spike_aware_detection(readings),
-    }
+    judged = evaluate.attach_labels(both.select(ROW_ID, KEY, TS, "present", "spike_aware"), labels)
+    judged = write_once(judged, "judged-rows")
     by_type = alarms = None
-    for name, detected in ensembles.items():
-        judged = evaluate.attach_labels(detected.select(ROW_ID, KEY, TS, "predicted_anomaly", "flagged_by"), labels)
-        recall = evaluate.recall_by_type(evaluate.explode_anomaly_types(judged)).select(
+    for name in ("present", "spike_aware"):
+        one = judged.withColumn("predicted_anomaly", F.col(name))
+        recall = evaluate.recall_by_type(evaluate.explode_anomaly_types(one)).select(
             "single_type", "total_points", F.col("caught").alias(f"{name}_caught"),
             F.col("catch_rate_pct").alias(f"{name}_catch_rate_pct"),
         )
-        false_alarms = judged.agg(
+        false_alarms = one.agg(
             F.count_if((F.col("is_anomaly") == 0) & (F.col("predicted_anomaly") == 1)).alias(f"{name}_false_alarms")
         )
         by_type = recall if by_type is None else by_type.join(recall.drop("total_points"), "single_type")
