@@ -67,7 +67,8 @@ def compare_detectors(spark: SparkSession, folder: str) -> DataFrame:
 def ensemble_recall_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per anomaly type, what the frame-based and the spike-aware ensemble catch, and their false alarms."""
     # Both ensembles share the frames, slopes and label matches of every row.
-    rows = ensemble.statistical_detection(tables.readings(spark, folder)).withColumn("present", F.col("predicted_anomaly"))
+    rows = ensemble.statistical_detection(tables.readings(spark, folder), spikes=True)
+    rows = rows.withColumn("present", F.col("predicted_anomaly"))
     both = ensemble.with_spike_flags(rows).withColumnRenamed("predicted_anomaly", "spike_aware")
     labels = quality.first_label(tables.reading_labels(spark, folder))
     judged = evaluate.attach_labels(both.select(ROW_ID, KEY, TS, "present", "spike_aware"), labels)

@@ -3,6 +3,8 @@ edge cases the detectors depend on."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 import numpy as np
@@ -55,6 +57,26 @@ def test_statistical_flags_do_not_depend_on_chunk_size(spark):
             assert (u is None and v is None) or (isinstance(u, float) and math.isclose(u, v, rel_tol=1e-12, abs_tol=1e-12)) or u == v
 
 
+def test_short_series_are_moved_once_and_not_written_in_between(spark, monkeypatch):
+    written, write = [], ensemble.write_once
+    monkeypatch.setattr(ensemble, "write_once", lambda df, name: written.append(name) or write(df, name))
+    detected = ensemble.spike_aware_detection(frame(spark, noisy_rows()))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        detected.explain("simple")
+    assert not written and plan.getvalue().count("Exchange hashpartitioning") == 1
+    ensemble.spike_aware_detection(frame(spark, noisy_rows()), spec=TINY)
+    assert written
+
+
+def test_spikes_do_not_depend_on_chunk_size(spark):
+    found = [
+        ensemble.spike_aware_detection(frame(spark, noisy_rows()), spec=spec).select("reading_id", "_pos", "flagged_by")
+        for spec in (TINY, ensemble.DEFAULT_SPEC)
+    ]
+    small, big = (sorted(map(tuple, f.collect())) for f in found)
+    assert small == big and any("zscore" in row[2] for row in big)
+
+
 def test_runs_cross_chunk_boundaries(spark):
     rows = [reading(i, minute=15 * i, door_status=1 if 5 <= i < 45 else 0) for i in range(60)]
     df = series_rows(frame(spark, rows))
